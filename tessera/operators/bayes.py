@@ -129,8 +129,12 @@ def classify(lines: DataFrame, messages: DataFrame, id_col: str = "msg_id",
     Returns ``id_col``, ``<class>_log_add`` for each class, ``<class>_multiply`` for each
     class, then ``label_log_add`` and ``label_multiply``.
     """
-    counts = class_term_counts(lines)
-    totals = class_totals(lines)
+    return classify_with(class_term_counts(lines), class_totals(lines), messages, id_col, class_names)
+
+
+def classify_with(counts: DataFrame, totals: DataFrame, messages: DataFrame, id_col: str = "msg_id",
+                  class_names: tuple[str, str] = ("ham", "spam")) -> DataFrame:
+    """:func:`classify` with a model already counted (``class_term_counts``, ``class_totals``)."""
     scored = scores(log_likelihood(messages, counts, totals, id_col), totals, id_col)
     aggs = []
     for mode in PRIOR_MODES:
