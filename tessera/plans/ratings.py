@@ -149,3 +149,79 @@ def approx_distinct_raters(spark: SparkSession, tables_dir: str, rsd: float = 0.
     est = approx_distinct_per_key(valid, "item_id", "user_id", rsd=rsd)
     return n_events.join(est, "item_id").select("item_id", "n_events",
                                                 F.col("approx_distinct").alias("approx_users"))
+
+
+# Reference SQL (DuckDB) for the jobs above, over the input tables registered as views.
+
+_SQL_EVENTS = """
+ev AS (SELECT DISTINCT user_id, item_id, rating, rated_at, received_at FROM ratings
+       WHERE item_id IS NOT NULL AND rating IN (1, 2, 3, 4, 5)),
+titles AS (SELECT item_id, arg_max(title, updated_at) AS title FROM movies GROUP BY item_id)
+"""
+
+RATINGS_INGEST_SQL = "WITH" + _SQL_EVENTS + "SELECT * FROM ev"
+
+RATINGS_QUARANTINE_SQL = """
+SELECT user_id, item_id, rating, rated_at, received_at,
+       CASE WHEN item_id IS NULL THEN 'missing_item'
+            WHEN rating IS NULL THEN 'missing_rating'
+            ELSE 'rating_out_of_range' END AS reason
+FROM ratings WHERE item_id IS NULL OR rating IS NULL OR rating NOT IN (1, 2, 3, 4, 5)
+"""
+
+USER_ITEM_LISTS_SQL = "WITH" + _SQL_EVENTS + """
+SELECT user_id, list_sort(list(item_id)) AS items, count(*) AS n_items FROM ev GROUP BY user_id
+"""
+
+USER_HISTORY_SQL = "WITH" + _SQL_EVENTS + """
+SELECT *, count(*) OVER (PARTITION BY user_id) AS n_events FROM ev
+"""
+
+USER_TOP_RATED_SQL = "WITH" + _SQL_EVENTS + """
+SELECT user_id, CAST(rank AS INTEGER) AS rank, item_id, rating, rated_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id
+            ORDER BY rating DESC, rated_at DESC, received_at DESC, item_id) AS rank FROM ev)
+WHERE rank <= 10
+"""
+
+ATTACH_TITLES_SQL = "WITH" + _SQL_EVENTS + """
+SELECT ev.*, titles.title FROM ev LEFT JOIN titles USING (item_id)
+"""
+
+MOVIE_RATING_STATS_SQL = "WITH" + _SQL_EVENTS + """
+SELECT item_id, count(*) AS n_events, count(DISTINCT user_id) AS n_users, avg(rating) AS avg_rating,
+       any_value(titles.title) AS title
+FROM ev LEFT JOIN titles USING (item_id) GROUP BY item_id
+"""
+
+MOVIE_CATALOGUE_INGEST_SQL = """
+SELECT item_id, arg_max(title, updated_at) AS title, arg_max(release_date, updated_at) AS release_date,
+       arg_max(genres, updated_at) AS genres, max(updated_at) AS updated_at, count(*) AS n_versions
+FROM movies GROUP BY item_id
+"""
+
+COLD_START_REPORT_SQL = "WITH" + _SQL_EVENTS + """
+SELECT 'user' AS side, user_id AS id, count(*) AS n_events FROM ev
+WHERE user_id NOT IN (SELECT user_id FROM user_factors) GROUP BY user_id
+UNION ALL
+SELECT 'movie', item_id, count(*) FROM ev
+WHERE item_id NOT IN (SELECT item_id FROM movie_factors) GROUP BY item_id
+"""
+
+FACTOR_SHAPES_SQL = """
+SELECT 'user' AS side, count(*) AS n_rows, count(DISTINCT user_id) AS n_ids,
+       CAST(min(len(features)) AS INTEGER) AS min_len, CAST(max(len(features)) AS INTEGER) AS max_len,
+       count(*) FILTER (WHERE features IS NULL OR len(features) <> 10
+                        OR len(list_filter(features, lambda x: x IS NULL OR isnan(x) OR isinf(x))) > 0) AS n_bad
+FROM user_factors
+UNION ALL
+SELECT 'movie', count(*), count(DISTINCT item_id), min(len(features)), max(len(features)),
+       count(*) FILTER (WHERE features IS NULL OR len(features) <> 10
+                        OR len(list_filter(features, lambda x: x IS NULL OR isnan(x) OR isinf(x))) > 0)
+FROM movie_factors
+"""
+
+FACTOR_LOOKUP_SQL = """
+SELECT 'user' AS side, user_id AS id, features FROM user_factors
+WHERE user_id IN (SELECT user_id FROM ratings)
+"""

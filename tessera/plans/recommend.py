@@ -185,3 +185,131 @@ def approx_map_at_10(spark: SparkSession, tables_dir: str, fraction: float = 0.0
     ev = _events(t).join(sampled_ids, "user_id", "left_semi")
     m = metrics.mean_average_precision(recs, ev, sampled, K)
     return m.select(F.col("map").alias("map_at_10_estimate"), F.col("n_users").alias("n_sampled"))
+
+
+# Reference SQL (DuckDB) for the jobs above, over the input tables registered as views.
+# Scores are dot products of the 10 factor values in double; rankings compare scores rounded
+# to 12 decimals, then movie id.
+
+_SQL_BASE = """
+ev AS (SELECT DISTINCT user_id, item_id, rating, rated_at, received_at FROM ratings
+       WHERE item_id IS NOT NULL AND rating IN (1, 2, 3, 4, 5)),
+titles AS (SELECT item_id, arg_max(title, updated_at) AS title FROM movies GROUP BY item_id),
+scores AS (
+  SELECT u.user_id, m.item_id,
+         list_sum(list_transform(range(1, 11), lambda i: CAST(u.features[i] AS DOUBLE) * CAST(m.features[i] AS DOUBLE))) AS score
+  FROM user_factors u CROSS JOIN movie_factors m),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 12) DESC, item_id) AS rank FROM scores),
+top AS (SELECT user_id, CAST(rank AS INTEGER) AS rank, item_id, score FROM ranked WHERE rank <= 10),
+hits AS (
+  SELECT t.*, EXISTS (SELECT 1 FROM ev WHERE ev.user_id = t.user_id AND ev.item_id = t.item_id) AS hit FROM top t),
+run AS (
+  SELECT *, CAST(sum(CAST(hit AS INTEGER)) OVER (PARTITION BY user_id ORDER BY rank) AS INTEGER) AS hits_so_far
+  FROM hits),
+nev AS (SELECT user_id, count(*) AS n FROM ev GROUP BY user_id),
+ap AS (
+  SELECT u.user_id, coalesce(n.n, 0) AS n_actual,
+         coalesce((SELECT sum(hits_so_far / rank) FROM run r WHERE r.user_id = u.user_id AND r.hit), 0.0)
+           / greatest(least(10, coalesce(n.n, 0)), 1) AS ap_raw
+  FROM user_factors u LEFT JOIN nev n USING (user_id))
+"""
+
+_SQL_PRED = """
+ev AS (SELECT DISTINCT user_id, item_id, rating, rated_at, received_at FROM ratings
+       WHERE item_id IS NOT NULL AND rating IN (1, 2, 3, 4, 5)),
+pred AS (
+  SELECT p.user_id, p.item_id,
+         list_sum(list_transform(range(1, 11), lambda i: CAST(u.features[i] AS DOUBLE) * CAST(m.features[i] AS DOUBLE))) AS prediction
+  FROM (SELECT DISTINCT user_id, item_id FROM ev) p
+  JOIN user_factors u USING (user_id) JOIN movie_factors m USING (item_id))
+"""
+
+PREDICT_RATINGS_SQL = "WITH" + _SQL_PRED + "SELECT * FROM pred"
+
+RATING_RESIDUALS_SQL = "WITH" + _SQL_PRED + """
+SELECT ev.user_id, ev.item_id, rated_at, received_at, rating, prediction, rating - prediction AS residual
+FROM ev JOIN pred USING (user_id, item_id)
+"""
+
+RATING_MSE_SQL = "WITH" + _SQL_PRED + """
+SELECT avg(power(rating - prediction, 2)) AS mse, sqrt(avg(power(rating - prediction, 2))) AS rmse,
+       count(prediction) AS n_scored, count(*) FILTER (WHERE prediction IS NULL) AS n_unscored
+FROM ev LEFT JOIN pred USING (user_id, item_id)
+"""
+
+SCORE_USER_ITEMS_SQL = "WITH" + _SQL_BASE + "SELECT user_id, item_id, score FROM scores"
+
+RECOMMEND_TOP_N_SQL = "WITH" + _SQL_BASE + "SELECT * FROM top"
+
+RANK_ALL_ITEMS_SQL = "WITH" + _SQL_BASE + """
+SELECT user_id, CAST(rank AS INTEGER) AS rank, item_id, score FROM ranked
+"""
+
+RECOMMENDATION_HITS_SQL = "WITH" + _SQL_BASE + "SELECT user_id, rank, item_id, hit, hits_so_far FROM run"
+
+AVERAGE_PRECISION_AT_K_SQL = "WITH" + _SQL_BASE + """
+SELECT user_id, n_actual, CASE WHEN n_actual = 0 THEN 1.0 ELSE ap_raw END AS ap FROM ap
+"""
+
+MAP_AT_K_SQL = "WITH" + _SQL_BASE + """
+SELECT CAST(10 AS INTEGER) AS k, sum(CASE WHEN n_actual = 0 THEN 0.0 ELSE ap_raw END) / count(*) AS map,
+       count(*) AS n_users FROM ap
+"""
+
+MAP_AT_10_JOB_SQL = "WITH" + _SQL_BASE + """
+SELECT sum(CASE WHEN n_actual = 0 THEN 0.0 ELSE ap_raw END) / count(*) AS map_at_10,
+       count(*) AS n_users, count(*) FILTER (WHERE n_actual > 0) AS n_users_with_events FROM ap
+"""
+
+USER_REPORT_JOB_SQL = "WITH" + _SQL_BASE + """
+, rated AS (
+  SELECT user_id, CAST(rank AS INTEGER) AS rank, item_id, rating AS value FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id
+              ORDER BY rating DESC, rated_at DESC, received_at DESC, item_id) AS rank
+    FROM ev WHERE user_id IN (SELECT user_id FROM user_factors))
+  WHERE rank <= 10),
+rows AS (
+  SELECT user_id, 'recommended' AS kind, rank, item_id, score AS value FROM top
+  UNION ALL
+  SELECT user_id, 'rated', rank, item_id, value FROM rated)
+SELECT r.user_id, r.kind, r.rank, r.item_id, t.title, r.value,
+       CASE WHEN a.n_actual = 0 THEN 1.0 ELSE a.ap_raw END AS ap_at_10
+FROM rows r LEFT JOIN titles t USING (item_id) JOIN ap a USING (user_id)
+"""
+
+RECOMMEND_UNSEEN_TITLED_SQL = "WITH" + _SQL_BASE + """
+, unseen AS (
+  SELECT s.*, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 12) DESC, item_id) AS r
+  FROM scores s WHERE NOT EXISTS (SELECT 1 FROM ev WHERE ev.user_id = s.user_id AND ev.item_id = s.item_id))
+SELECT user_id, CAST(r AS INTEGER) AS rank, item_id, score, t.title
+FROM unseen LEFT JOIN titles t USING (item_id) WHERE r <= 10
+"""
+
+_SQL_SIMILAR = """
+titles AS (SELECT item_id, arg_max(title, updated_at) AS title FROM movies GROUP BY item_id),
+c AS (
+  SELECT item_id, list_transform(features, lambda x: CAST(x AS DOUBLE) - list_avg(list_transform(features, lambda y: CAST(y AS DOUBLE)))) AS v
+  FROM movie_factors),
+n AS (SELECT item_id, v, sqrt(list_sum(list_transform(v, lambda x: x * x))) AS norm FROM c),
+sim AS (
+  SELECT a.item_id AS anchor_id, b.item_id,
+         CASE WHEN a.norm > 0 AND b.norm > 0
+              THEN list_sum(list_transform(range(1, 11), lambda i: a.v[i] * b.v[i])) / (a.norm * b.norm) END AS similarity
+  FROM n a CROSS JOIN n b)
+"""
+
+SIMILAR_MOVIES_JOB_SQL = "WITH" + _SQL_SIMILAR + """
+SELECT CAST(rank AS INTEGER) AS rank, item_id, t.title, similarity FROM (
+  SELECT *, row_number() OVER (ORDER BY round(similarity, 12) DESC NULLS LAST, item_id) AS rank
+  FROM sim WHERE anchor_id = 1) s
+LEFT JOIN titles t USING (item_id) WHERE rank <= 11
+"""
+
+SIMILAR_ITEMS_ALL_SQL = "WITH" + _SQL_SIMILAR + """
+SELECT anchor_id, CAST(rank AS INTEGER) AS rank, item_id, similarity FROM (
+  SELECT *, row_number() OVER (PARTITION BY anchor_id
+            ORDER BY round(similarity, 12) DESC NULLS LAST, item_id) AS rank
+  FROM sim WHERE anchor_id <> item_id)
+WHERE rank <= 10
+"""
