@@ -25,7 +25,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,15 +44,18 @@ def profiles(rows: DataFrame, features: Sequence[str], label: str = "label") ->
 
 
 def _entropy_from_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``keys, n_rows, entropy, prediction`` from ``keys, label, n`` counts."""
+    """``keys, n_rows, entropy, prediction`` from ``keys, label, n`` counts.
+
+    Group totals come from a window rather than a join, so a null key (a missing feature
+    value is a branch of its own) groups like any other value.
+    """
     keys = list(keys)
-    totals = counts.groupBy(*keys).agg(F.sum("n").alias("n_rows"))
+    with_total = counts.withColumn("n_rows", F.sum("n").over(Window.partitionBy(*keys)))
     p = F.col("n") / F.col("n_rows")
-    return (counts.join(totals, keys)
-            .groupBy(*keys).agg(
-                F.first("n_rows").alias("n_rows"),
-                (F.sum(-p * F.log2(p)) + F.lit(0.0)).alias("entropy"),
-                F.min_by("label", F.struct(-F.col("n"), F.col("label"))).alias("prediction")))
+    return with_total.groupBy(*keys).agg(
+        F.first("n_rows").alias("n_rows"),
+        (F.sum(-p * F.log2(p)) + F.lit(0.0)).alias("entropy"),
+        F.min_by("label", F.struct(-F.col("n"), F.col("label"))).alias("prediction"))
 
 
 def entropy(rows: DataFrame, label: str = "label") -> DataFrame:

@@ -75,3 +75,28 @@ def ratings_incremental_restart(spark: SparkSession, tables_dir: str, root: str
     upsert.append_windows(spark, ratings, root, "received_at", window_seconds, start, end,
                           windows_per_commit, prepare=_clean)
     return upsert.read_windows(spark, root).select(*EVENT_COLUMNS)
+
+
+# Reference SQL (DuckDB) for the jobs above: the final tables equal one pass over the input.
+
+RATINGS_LATEST_UPSERT_SQL = """
+WITH ev AS (SELECT DISTINCT user_id, item_id, rating, rated_at, received_at FROM ratings
+            WHERE item_id IS NOT NULL AND rating IN (1, 2, 3, 4, 5))
+SELECT user_id, item_id,
+       arg_max(rating, (rated_at, received_at, rating)) AS rating,
+       arg_max(rated_at, (rated_at, received_at, rating)) AS rated_at,
+       arg_max(received_at, (rated_at, received_at, rating)) AS received_at,
+       count(*) AS n_events
+FROM ev GROUP BY user_id, item_id
+"""
+
+MOVIE_CATALOGUE_MERGE_SQL = """
+SELECT item_id, arg_max(title, updated_at) AS title, arg_max(release_date, updated_at) AS release_date,
+       arg_max(url, updated_at) AS url, max(updated_at) AS updated_at
+FROM movies GROUP BY item_id
+"""
+
+RATINGS_INCREMENTAL_RESTART_SQL = """
+SELECT DISTINCT user_id, item_id, rating, rated_at, received_at FROM ratings
+WHERE item_id IS NOT NULL AND rating IN (1, 2, 3, 4, 5)
+"""

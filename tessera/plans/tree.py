@@ -85,3 +85,56 @@ def id3_holdout_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
         .cast("long").alias("n_stopped_early"),
     ).select("n", "correct", F.when(F.col("n") > 0, F.col("correct") / F.col("n")).alias("accuracy"),
              "n_stopped_early")
+
+
+# Reference SQL (DuckDB) for the root-level jobs above, over the input tables as views.
+# Feature values are compared as text; entropy uses log base 2.
+
+_SQL_ROWS = """
+rows AS (SELECT DISTINCT * FROM applicants),
+long AS (
+  SELECT app_id, label, unnest(['house', 'married', 'civil_servant', 'car', 'education', 'age_band', 'city_tier']) AS feature,
+         unnest([0, 1, 2, 3, 4, 5, 6]) AS position,
+         unnest([CAST(house AS VARCHAR), CAST(married AS VARCHAR), CAST(civil_servant AS VARCHAR), CAST(car AS VARCHAR),
+                 education, age_band, CAST(city_tier AS VARCHAR)]) AS value
+  FROM rows),
+base AS (
+  SELECT sum(-(n / t) * log2(n / t)) + 0.0 AS h, any_value(t) AS t
+  FROM (SELECT label, count(*) AS n, sum(count(*)) OVER () AS t FROM rows GROUP BY label)),
+per_value AS (
+  SELECT feature, position, value, sum(n) AS nv, sum(-(n / nv_all) * log2(n / nv_all)) AS hv
+  FROM (SELECT feature, position, value, label, count(*) AS n,
+               sum(count(*)) OVER (PARTITION BY feature, value) AS nv_all
+        FROM long GROUP BY feature, position, value, label)
+  GROUP BY feature, position, value),
+gains AS (
+  SELECT feature, position, CAST(count(*) AS INTEGER) AS n_values, any_value(base.h) AS base_entropy,
+         sum(nv / base.t * hv) + 0.0 AS cond_entropy
+  FROM per_value CROSS JOIN base GROUP BY feature, position)
+"""
+
+APPLICANTS_DEDUP_SQL = "SELECT DISTINCT * FROM applicants"
+
+SPLIT_ON_FEATURE_SQL = """
+SELECT DISTINCT app_id, married, civil_servant, car, education, age_band, city_tier, label
+FROM applicants WHERE CAST(house AS VARCHAR) = '1'
+"""
+
+SHANNON_ENTROPY_SQL = "WITH" + _SQL_ROWS + """
+SELECT (SELECT count(*) FROM rows) AS n_rows,
+       (SELECT count(*) FROM rows WHERE label = 'yes') AS n_yes,
+       (SELECT count(*) FROM rows WHERE label = 'no') AS n_no,
+       (SELECT h FROM base) AS entropy
+"""
+
+INFORMATION_GAIN_SQL = "WITH" + _SQL_ROWS + """
+SELECT feature, n_values, base_entropy, cond_entropy, base_entropy - cond_entropy AS gain FROM gains
+"""
+
+BEST_SPLIT_SQL = "WITH" + _SQL_ROWS + """
+, g AS (SELECT feature, position, base_entropy - cond_entropy AS gain FROM gains
+        WHERE round(base_entropy - cond_entropy, 12) > 0)
+SELECT arg_min(feature, (-round(gain, 12), position)) AS feature,
+       arg_min(gain, (-round(gain, 12), position)) AS gain
+FROM g
+"""

@@ -52,9 +52,21 @@ def _run(writer, available_now: bool = True):
     return query
 
 
+def after_watermark(condition: F.Column, event_time: str) -> F.Column:
+    """``condition`` as one expression over the event-time column.
+
+    The optimiser pushes a filter below the watermark when the filter does not read the
+    event-time column, and the rows it drops would then no longer advance event time. Every
+    arriving row -- valid or not -- is evidence of how far the stream has progressed, so the
+    validity test is phrased to read the event-time column and stays above the watermark.
+    """
+    return F.when(F.col(event_time).isNotNull(), condition).otherwise(F.lit(False))
+
+
 def valid_deduplicated(stream: DataFrame, delay: str = "1 hour") -> DataFrame:
     """Valid events with redeliveries (identical rows) removed, watermarked on ``received_at``."""
-    return (stream.withWatermark("received_at", delay).filter(is_valid())
+    return (stream.withWatermark("received_at", delay)
+            .filter(after_watermark(is_valid(), "received_at"))
             .dropDuplicates(list(EVENT_COLUMNS)))
 
 
@@ -88,7 +100,7 @@ def daily_movie_counts(spark: SparkSession, source: str, table: str, checkpoint:
     """
     s = rating_stream(spark, source).withWatermark("rated_at", LATE_LIMIT)
     on_time = F.unix_micros("received_at") <= F.unix_micros("rated_at") + LATE_LIMIT_MICROS
-    counted = s.filter(is_valid() & on_time).dropDuplicates(list(EVENT_COLUMNS))
+    counted = s.filter(after_watermark(is_valid() & on_time, "rated_at")).dropDuplicates(list(EVENT_COLUMNS))
     agg = (counted.groupBy("item_id", F.window("rated_at", "1 day").alias("w"))
            .agg(F.count(F.lit(1)).alias("n_events"), F.avg("rating").alias("avg_rating")))
     out = agg.select("item_id", F.date_from_unix_date(
