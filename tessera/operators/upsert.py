@@ -114,19 +114,21 @@ def merge_rating_events(spark: SparkSession, root: str, batch: DataFrame) -> Dat
     the stored events of the batch's pairs, so replays and redeliveries never count twice.
     The new events are folded into the per-pair state by a full outer join on the pair.
     """
-    batch = batch.select(*EVENT_COLUMNS).distinct()
     version = last_version(spark, root)
+    new_version = 0 if version is None else version + 1
+    # Stage the batch once: every later step reads the same rows, even if the batch's own
+    # plan would not reproduce them (a sample, a non-deterministic split, a live source).
+    write_version(batch.select(*EVENT_COLUMNS).distinct(), root, "staging", new_version)
+    batch = read_version(spark, root, "staging", new_version)
     if version is None:
-        new_events, state, new_version = batch, None, 0
+        new_events, state = batch, None
     else:
         stored = spark.read.parquet(f"{root.rstrip('/')}/events").filter(F.col("v") <= version).drop("v")
         seen = stored.join(batch.select(*PAIR).distinct(), list(PAIR), "left_semi")
         new_events = batch.join(seen, list(EVENT_COLUMNS), "left_anti")
         state = read_version(spark, root, "data", version)
-        new_version = version + 1
-    new_events = new_events.persist()
     write_version(new_events, root, "events", new_version)
-    delta = _pair_state(spark.read.parquet(f"{root.rstrip('/')}/events/v={new_version}"))
+    delta = _pair_state(read_version(spark, root, "events", new_version))
     if state is None:
         merged = delta
     else:
@@ -139,7 +141,6 @@ def merge_rating_events(spark: SparkSession, root: str, batch: DataFrame) -> Dat
             (F.coalesce("a.n_events", F.lit(0)) + F.coalesce("b.n_events", F.lit(0))).alias("n_events"))
     write_version(merged, root, "data", new_version)
     commit(spark, root, new_version, {"op": "merge_rating_events"})
-    new_events.unpersist()
     return read_version(spark, root, "data", new_version)
 
 
