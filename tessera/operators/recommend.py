@@ -43,7 +43,11 @@ def score_all(user_factors: DataFrame, item_factors: DataFrame, rank: int = RANK
     """
     items = item_factors.select("item_id", F.col("features").alias("_if"))
     items = F.broadcast(items) if item_factors.count() <= broadcast_rows else items
-    return (user_factors.select("user_id", F.col("features").alias("_uf")).crossJoin(items)
+    users = user_factors.select("user_id", F.col("features").alias("_uf"))
+    cores = user_factors.sparkSession.sparkContext.defaultParallelism
+    if users.rdd.getNumPartitions() < cores:
+        users = users.repartition(cores)
+    return (users.crossJoin(items)
             .select("user_id", "item_id", dot("_uf", "_if", rank).alias("score")))
 
 

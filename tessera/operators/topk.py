@@ -33,6 +33,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.session import checkpoint_root
+
 # The block kernel runs in Python workers; ship this module's helpers with it by value so
 # executors need only NumPy and PyArrow, not this package, on their path.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -129,22 +131,49 @@ def _column_values(batch: pa.RecordBatch, name: str, i: int) -> pa.Array:
     return batch.column(batch.schema.get_field_index(name))[i].values
 
 
+def _exact_rescore(lm, rm, rows, cols, metric, decimals, rank_on_sqrt):
+    """Exact float64 scores and keys for candidate pairs (rows[i], cols[i])."""
+    a, b = lm[rows], rm[cols]
+    if metric == "dot":
+        score = np.einsum("ij,ij->i", a, b)
+        key = -np.round(score, decimals) + 0.0
+    else:
+        d = a - b
+        score = np.zeros(len(rows))
+        for j in range(a.shape[1]):
+            score += d[:, j] * d[:, j]
+        key = np.round(np.sqrt(score) if rank_on_sqrt else score, decimals) + 0.0
+    return score, np.where(np.isnan(key), np.inf, key)
+
+
+def _rerank(rows, cols, key, limit):
+    order = np.lexsort((cols, key, rows))
+    rows, cols = rows[order], cols[order]
+    starts = np.searchsorted(rows, rows, side="left")
+    rank = np.arange(len(rows)) - starts + 1
+    keep = rank <= limit[rows]
+    return order[keep], rank[keep]
+
+
 def top_k_pairs(left: DataFrame, right: DataFrame, *, left_keys: Sequence[str],
                 right_keys: Sequence[str], left_vec: str, right_vec: str, dim: int,
                 metric: str = "dot", k: int | None = 10, k_col: str | None = None,
                 decimals: int = 12, rank_on_sqrt: bool = False,
                 exclude: tuple[str, str] | None = None, block_rows: int | None = None,
                 broadcast_bytes: int = 128 * 1024 * 1024, dtype: str = "float64",
-                pool: tuple[int, int, int] | None = None) -> DataFrame:
+                pool: tuple[int, int, int] | None = None, shortlist: int | None = None) -> DataFrame:
     """For every left row, the best ``k`` right rows.
 
     ``metric='dot'`` ranks by dot product, highest first; ``metric='sqdist'`` by squared
     Euclidean distance, smallest first (``rank_on_sqrt`` compares rounded distances instead of
     rounded squared distances). ``k=None`` ranks every right row; ``k_col`` names a left column
     holding a per-row k. ``exclude=(left_col, right_col)`` drops pairs whose values are equal.
-    ``dtype='float32'`` scores in single precision, for screening candidates that are then
-    re-scored exactly. ``pool=(height, width, cell)`` sum-pools both sides' row-major images into
-    ``cell x cell`` blocks before scoring, also for screening.
+
+    Approximate screening: with ``dtype='float32'`` and/or ``pool=(height, width, cell)``
+    (sum-pooling row-major images into ``cell x cell`` blocks) the kernel first shortlists
+    ``shortlist`` candidates per left row on the cheaper representation, then scores only
+    those exactly in double precision and keeps the best ``k``. Reported scores are always
+    exact; only the membership of the list is approximate.
 
     Returns ``left_keys + right_keys + [score, sort_key, rank]`` where ``score`` is the
     unrounded dot product or squared distance and ``sort_key`` the rounded value ranked on.
@@ -155,12 +184,20 @@ def top_k_pairs(left: DataFrame, right: DataFrame, *, left_keys: Sequence[str],
     clash = set(left_keys) & set(right_keys)
     if clash:
         raise ValueError(f"left and right key names must differ: {sorted(clash)}")
+    screening = dtype != "float64" or pool is not None
+    if screening and (k is None or k_col is not None):
+        raise ValueError("approximate screening needs a fixed k")
+    shortlist = max(shortlist or 0, k or 0) if screening else None
     spark = left.sparkSession
+    parallelism = spark.sparkContext.defaultParallelism
 
     lcols = left_keys + ([k_col] if k_col else []) + ([exclude[0]] if exclude and exclude[0] not in left_keys else [])
     rcols = right_keys + ([exclude[1]] if exclude and exclude[1] not in right_keys else [])
-    lsel = left.select(*lcols, F.col(left_vec).cast("array<double>").alias("_vec"))
-    rsel = right.select(*rcols, F.col(right_vec).cast("array<double>").alias("_vec"))
+    # Both inputs are materialised once in the shared checkpoint folder: they are sized,
+    # then packed, and this keeps their (often expensive) lineage from running twice.
+    checkpoint_root(spark)
+    lsel = left.select(*lcols, F.col(left_vec).cast("array<double>").alias("_vec")).checkpoint(eager=True)
+    rsel = right.select(*rcols, F.col(right_vec).cast("array<double>").alias("_vec")).checkpoint(eager=True)
 
     n_left, n_right = lsel.count(), rsel.count()
     out_fields = ([lsel.schema[c] for c in left_keys] + [rsel.schema[c] for c in right_keys] + [
@@ -172,8 +209,25 @@ def top_k_pairs(left: DataFrame, right: DataFrame, *, left_keys: Sequence[str],
 
     if block_rows is None:
         block_rows = max(256, min(4096, (8 * 1024 * 1024) // (8 * max(dim, 1))))
-    n_lb = max(1, math.ceil(n_left / block_rows))
-    n_rb = max(1, math.ceil(n_right / block_rows))
+    row_bytes = 8 * dim + 48
+    left_bytes, right_bytes = n_left * row_bytes, n_right * row_bytes
+    # Stream the larger side and broadcast the other when its size is under the limit; the
+    # streamed side is cut into enough blocks to keep every core busy. When neither side fits,
+    # block pairs come from a cartesian product of the two block tables.
+    right_fits, left_fits = right_bytes <= broadcast_bytes, left_bytes <= broadcast_bytes
+    stream_left = right_fits and (4 * n_left >= n_right or not left_fits)
+    if not right_fits and not left_fits:
+        stream_left = True
+    broadcast_other = right_fits if stream_left else left_fits
+    min_rows = 64
+
+    def n_blocks(n: int, streamed: bool) -> int:
+        base = math.ceil(n / block_rows)
+        if streamed and broadcast_other:
+            base = max(base, min(math.ceil(n / min_rows), 4 * parallelism))
+        return max(1, base)
+
+    n_lb, n_rb = n_blocks(n_left, stream_left), n_blocks(n_right, not stream_left)
 
     lpack = (lsel.groupBy((F.pmod(F.xxhash64(*left_keys), F.lit(n_lb))).alias("_lb"))
              .agg(F.collect_list(F.struct(*lcols, "_vec")).alias("_l")))
@@ -182,8 +236,12 @@ def top_k_pairs(left: DataFrame, right: DataFrame, *, left_keys: Sequence[str],
              .agg(F.array_sort(F.collect_list(F.struct(*rcols, "_vec"))).alias("_r")))
     lpack = lpack.select("_lb", *[F.col(f"_l.{c}").alias(f"l__{c}") for c in lcols + ["_vec"]])
     rpack = rpack.select("_rb", *[F.col(f"_r.{c}").alias(f"r__{c}") for c in rcols + ["_vec"]])
-    right_bytes = n_right * (8 * dim + 16 * len(rcols) + 32)
-    pairs = lpack.crossJoin(F.broadcast(rpack) if right_bytes <= broadcast_bytes else rpack)
+    if broadcast_other and stream_left:
+        pairs = lpack.repartition(min(n_lb, 4 * parallelism), "_lb").crossJoin(F.broadcast(rpack))
+    elif broadcast_other:
+        pairs = F.broadcast(lpack).crossJoin(rpack.repartition(min(n_rb, 4 * parallelism), "_rb"))
+    else:
+        pairs = lpack.crossJoin(rpack)
 
     lk_names = [f"l__{c}" for c in left_keys]
     rk_names = [f"r__{c}" for c in right_keys]
@@ -195,10 +253,9 @@ def top_k_pairs(left: DataFrame, right: DataFrame, *, left_keys: Sequence[str],
             for i in range(batch.num_rows):
                 lm = _vector_matrix(_column_values(batch, "l___vec", i), dim)
                 rm = _vector_matrix(_column_values(batch, "r___vec", i), dim)
-                if pool:
-                    lm, rm = _pool(lm, *pool), _pool(rm, *pool)
+                ls, rs = (_pool(lm, *pool), _pool(rm, *pool)) if pool else (lm, rm)
                 with np.errstate(invalid="ignore", over="ignore"):
-                    score = _scores(lm, rm, metric, dtype)
+                    score = _scores(ls, rs, metric, dtype)
                     if metric == "dot":
                         key = -np.round(score, decimals) + 0.0
                     elif rank_on_sqrt:
@@ -218,7 +275,16 @@ def top_k_pairs(left: DataFrame, right: DataFrame, *, left_keys: Sequence[str],
                 if kc_name:
                     k_rows = _column_values(batch, kc_name, i).to_numpy(zero_copy_only=False)
                     k_rows = np.nan_to_num(k_rows.astype(np.float64), nan=0).astype(np.int64)
-                rows, cols, rank = _rank_block(key, k_rows, k)
+                if screening:
+                    rows, cols, _ = _rank_block(key, None, shortlist)
+                    with np.errstate(invalid="ignore", over="ignore"):
+                        s_exact, k_exact = _exact_rescore(lm, rm, rows, cols, metric, decimals, rank_on_sqrt)
+                    keep, rank = _rerank(rows, cols, k_exact, np.full(lm.shape[0], k))
+                    rows, cols, rank = rows[keep], cols[keep], rank
+                    s, kv = s_exact[keep], k_exact[keep]
+                else:
+                    rows, cols, rank = _rank_block(key, k_rows, k)
+                    s, kv = score[rows, cols], key[rows, cols]
                 if len(rows) == 0:
                     continue
                 arrays = []
@@ -226,8 +292,6 @@ def top_k_pairs(left: DataFrame, right: DataFrame, *, left_keys: Sequence[str],
                     arrays.append(_column_values(batch, nm, i).take(pa.array(rows)))
                 for nm in rk_names:
                     arrays.append(_column_values(batch, nm, i).take(pa.array(cols)))
-                s = score[rows, cols]
-                kv = key[rows, cols]
                 arrays.append(pa.array(s, type=pa.float64(), mask=np.isnan(s)))
                 arrays.append(pa.array(kv, type=pa.float64(), mask=np.isinf(kv)))
                 arrays.append(pa.array(rank.astype(np.int32), type=pa.int32()))

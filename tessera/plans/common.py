@@ -21,6 +21,17 @@ class Tables:
         return read_table(self.spark, self.tables_dir, name)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least as many partitions as the cluster has cores.
+
+    A small input stored as a single row group scans as one partition; before a join that
+    multiplies rows (a nested-loop join against a broadcast side) that would leave every other
+    core idle. Inputs that already have enough partitions are returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
+
+
 def persist_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the table read back from storage."""
     df.write.mode(mode).parquet(path)
