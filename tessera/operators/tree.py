@@ -148,7 +148,6 @@ def grow(rows: DataFrame, features: Sequence[str], label: str = "label") -> Data
         nodes = nodes.select("path", F.lit(depth).alias("depth"), split.alias("split_feature"),
                              "prediction", "n_rows",
                              F.when(split.isNotNull(), F.col("gain")).alias("gain"))
-        nodes = nodes.checkpoint(eager=True)
         levels.append(nodes)
         splits = nodes.filter(F.col("split_feature").isNotNull()).select("path", "split_feature")
         routed = active.join(splits, "path")

@@ -171,19 +171,18 @@ def approx_map_at_10(spark: SparkSession, tables_dir: str, fraction: float = 0.0
                      seed: int = 17) -> DataFrame:
     """MAP@10 estimated on a uniform random sample of the model's users.
 
-    The sample is the ``round(fraction * users)`` users with the smallest seeded hash of
-    their id -- a uniform sample without replacement of exactly that size.
+    Each user gets a seeded hash of its id; the sample is the users whose hash falls under
+    the ``fraction`` quantile of all hashes (an approximate-percentile sketch, so no task ever
+    sorts or gathers the user table). Hashes are uniform, so this is a uniform sample of
+    about ``fraction * users`` users.
     """
     t = Tables(spark, tables_dir)
-    users = t.user_factors
-    n_users = users.count()
-    n_sample = max(1, round(fraction * n_users)) if n_users else 0
-    sampled_ids = (users.select("user_id", F.xxhash64(F.lit(seed), "user_id").alias("_h"))
-                   .orderBy("_h", "user_id").limit(n_sample).select("user_id"))
-    sampled = users.join(sampled_ids, "user_id", "left_semi")
+    hashed = t.user_factors.select("user_id", "features", F.xxhash64(F.lit(seed), "user_id").alias("_h"))
+    cut = hashed.agg(F.percentile_approx("_h", fraction, 100_000).alias("_cut"))
+    sampled = hashed.crossJoin(F.broadcast(cut)).filter(F.col("_h") <= F.col("_cut")).select("user_id", "features")
     recs = recommend.top_n(sampled, t.movie_factors, K)
-    ev = _events(t).join(sampled_ids, "user_id", "left_semi")
-    m = metrics.mean_average_precision(recs, ev, sampled, K)
+    ev = _events(t).join(sampled.select("user_id"), "user_id", "left_semi")
+    m = metrics.mean_average_precision(recs, ev, sampled.select("user_id"), K)
     return m.select(F.col("map").alias("map_at_10_estimate"), F.col("n_users").alias("n_sampled"))
 
 

@@ -217,7 +217,7 @@ def test_approx_map_sample_size(spark):
     tables = data_dir("sf0.01")
     n_users = ratings.Tables(spark, tables).user_factors.count()
     r = recommend.approx_map_at_10(spark, tables, fraction=0.1).first()
-    assert r.n_sampled == round(0.1 * n_users)
+    assert abs(r.n_sampled - 0.1 * n_users) <= 0.2 * 0.1 * n_users
     assert 0.0 <= r.map_at_10_estimate <= 1.0
 
 
