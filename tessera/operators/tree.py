@@ -158,7 +158,8 @@ def grow(rows: DataFrame, features: Sequence[str], label: str = "label") -> Data
         if active.isEmpty():
             break
         depth += 1
-    return reduce(DataFrame.unionByName, levels)
+    # The node table is read many times by routing and summaries; materialise it once.
+    return reduce(DataFrame.unionByName, levels).checkpoint(eager=True)
 
 
 def summary(nodes: DataFrame) -> DataFrame:
