@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.vectors import is_well_formed
 from tessera.operators.approx import approx_distinct_per_key
+from tessera.operators.joins import join_keyed
 from tessera.plans.common import Tables, job_output
 from tessera.sources.catalogue import current_titles, current_versions
 from tessera.sources.ratings import EVENT_COLUMNS, is_valid, quarantine, valid_events
@@ -58,7 +59,7 @@ def user_history(spark: SparkSession, tables_dir: str, users: Iterable[int] | Da
             [(int(u),) for u in users], "user_id long")
         ev = ev.join(chosen.select("user_id").distinct(), "user_id", "left_semi")
     counts = ev.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_events"))
-    return ev.join(counts, "user_id").select(*EVENT_COLUMNS, "n_events")
+    return join_keyed(ev, counts, ["user_id"]).select(*EVENT_COLUMNS, "n_events")
 
 
 def user_top_rated(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
@@ -73,7 +74,7 @@ def user_top_rated(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFra
 def attach_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every valid event with the current title of its movie (null when unknown)."""
     t = Tables(spark, tables_dir)
-    return _events(t).join(current_titles(t.movies), "item_id", "left").select(*EVENT_COLUMNS, "title")
+    return join_keyed(_events(t), current_titles(t.movies), ["item_id"], "left").select(*EVENT_COLUMNS, "title")
 
 
 def movie_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

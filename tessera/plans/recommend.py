@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import metrics, recommend
 from tessera.operators.approx import approx_similar
+from tessera.operators.joins import join_keyed
 from tessera.plans.common import Tables
 from tessera.sources.catalogue import current_titles
 from tessera.sources.ratings import valid_events
@@ -36,7 +37,7 @@ def _scored_events(t: Tables) -> DataFrame:
     ev = _events(t)
     pairs = ev.select("user_id", "item_id").distinct()
     pred = recommend.predict(pairs, t.user_factors, t.movie_factors)
-    return ev.join(pred, ["user_id", "item_id"], "left")
+    return join_keyed(ev, pred, ["user_id", "item_id"], "left")
 
 
 def rating_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -336,3 +336,15 @@ def test_plans_push_filters_and_limit_windows(spark):
     assert "PushedFilters: [IsNotNull(item_id)" in scan
     proj = ratings.Tables(spark, tables).ratings.select("user_id").filter("item_id is not null")
     assert "ReadSchema: struct<user_id:bigint,item_id:bigint>" in _plan(proj)
+
+
+@pytest.mark.parametrize("broadcast_rows", [10, 0])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_keyed_join_equals_a_plain_join_when_broadcast_or_salted(spark, broadcast_rows, how):
+    from tessera.operators.joins import join_keyed
+    # One hot key holding most facts, a fact without a match, a null key and an unused key.
+    facts = spark.createDataFrame([(7, i) for i in range(500)] + [(1, 5), (2, 6), (None, 8)], "k long, v long")
+    keyed = spark.createDataFrame([(7, "seven"), (1, "one"), (9, "nine")], "k long, name string")
+    got = sorted(map(tuple, join_keyed(facts, keyed, ["k"], how, broadcast_rows=broadcast_rows).collect()), key=str)
+    want = sorted(map(tuple, facts.join(keyed, ["k"], how).collect()), key=str)
+    assert got == want
