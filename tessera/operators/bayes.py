@@ -12,8 +12,9 @@ classified by itself or in a batch. Two rules combine L with the prior: ``log_ad
 (``L + ln prior``, the Bayes rule in log space) and ``multiply`` (``L * prior``).
 
 Counting is a partial aggregate on ``(class, token)``; scoring joins each message's distinct
-tokens to the counts on ``token`` (one shuffle join, skew-split by adaptive execution for very
-common tokens). Nothing is collected to the driver.
+tokens to one row of counts per token, broadcast when the vocabulary is small enough and
+otherwise salted so that very common tokens are spread over many tasks. Nothing is
+collected to the driver.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import n_tokens, tokens
+from tessera.operators.joins import join_keyed
 
 PRIOR_MODES = ("log_add", "multiply")
 
@@ -86,7 +88,7 @@ def term_log_probs(messages: DataFrame, counts: DataFrame, totals: DataFrame,
     """``id_col, class, token, q, n, log_prob`` for every distinct token of every message."""
     terms = message_terms(messages, id_col)
     classes = totals.select("class", "n_class_tokens")
-    joined = (terms.join(_counts_by_token(counts), "token", "left")
+    joined = (join_keyed(terms, _counts_by_token(counts), ["token"], "left")
               .crossJoin(F.broadcast(classes)))
     n = F.coalesce(F.try_element_at("n_by_class", F.col("class")), F.lit(0)).cast("long")
     return joined.select(
