@@ -164,8 +164,7 @@ def approx_similar_items(spark: SparkSession, tables_dir: str, k: int = K) -> Da
     """Approximate k most similar other movies per movie (single-precision shortlist,
     similarities reported exactly)."""
     unit = recommend.centred_vectors(Tables(spark, tables_dir).movie_factors)
-    return approx_similar(unit.filter(F.col("unit").isNotNull()), key="item_id", vec="unit",
-                          dim=recommend.RANK, k=k)
+    return approx_similar(unit, key="item_id", vec="unit", dim=recommend.RANK, k=k)
 
 
 def approx_map_at_10(spark: SparkSession, tables_dir: str, fraction: float = 0.01,

@@ -348,3 +348,20 @@ def test_keyed_join_equals_a_plain_join_when_broadcast_or_salted(spark, broadcas
     got = sorted(map(tuple, join_keyed(facts, keyed, ["k"], how, broadcast_rows=broadcast_rows).collect()), key=str)
     want = sorted(map(tuple, facts.join(keyed, ["k"], how).collect()), key=str)
     assert got == want
+
+
+def test_approx_similar_keeps_constant_anchors(spark):
+    from tessera.operators.approx import approx_similar
+    from tessera.operators.recommend import centred_vectors
+    rnd = random.Random(3)
+    rows = [(i, [rnd.uniform(-1, 1) for _ in range(4)]) for i in range(30)] + [(99, [0.5] * 4)]
+    unit = centred_vectors(spark.createDataFrame(rows, "item_id long, features array<float>"), rank=4)
+    got = approx_similar(unit, key="item_id", vec="unit", dim=4, k=10).collect()
+    per_anchor = {}
+    for r in got:
+        per_anchor.setdefault(r.anchor_id, []).append(r)
+    assert set(per_anchor) == {i for i, _ in rows}
+    assert all(len(v) == 10 for v in per_anchor.values())
+    assert all(r.item_id != 99 for r in got)
+    assert [r.item_id for r in sorted(per_anchor[99], key=lambda r: r["rank"])] == list(range(10))
+    assert all(r.similarity is None for r in per_anchor[99])
