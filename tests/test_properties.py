@@ -365,3 +365,32 @@ def test_approx_similar_keeps_constant_anchors(spark):
     assert all(r.item_id != 99 for r in got)
     assert [r.item_id for r in sorted(per_anchor[99], key=lambda r: r["rank"])] == list(range(10))
     assert all(r.similarity is None for r in per_anchor[99])
+
+
+def test_grid_search_marks_exactly_the_lowest_rmse(spark):
+    rows = training.als_grid_search(spark, data_dir("sf0.001"), ranks=(5, 10), regs=(0.18, 1.0)).collect()
+    assert len(rows) == 4
+    chosen = [r for r in rows if r.chosen]
+    assert len(chosen) == 1
+    assert chosen[0].rmse == min(r.rmse for r in rows)
+
+
+def test_trained_recommendations_are_ranked_by_score(spark):
+    recs = training.als_train_and_recommend(spark, data_dir("sf0.001")).collect()
+    per_user = {}
+    for r in recs:
+        per_user.setdefault(r.user_id, []).append(r)
+    assert per_user and all(len(v) <= 10 for v in per_user.values())
+    for v in per_user.values():
+        v.sort(key=lambda r: r["rank"])
+        assert [r["rank"] for r in v] == list(range(1, len(v) + 1))
+        assert all(round(a.score, 12) >= round(b.score, 12) for a, b in zip(v, v[1:]))
+
+
+def test_training_job_saves_a_loadable_model(spark):
+    folder = os.path.join(_scratch(), "als")
+    factors = training.als_train_job(spark, data_dir("sf0.001"), model_dir=folder)
+    assert factors.training_mse <= 1.0
+    reloaded = als.factors_by_side(als.load(folder))
+    assert sorted(map(tuple, reloaded.collect())) == sorted(map(tuple, factors.collect()))
+    assert spark.read.parquet(f"{folder}/metrics").first().training_mse == pytest.approx(factors.training_mse)
