@@ -135,10 +135,14 @@ def grow(rows: DataFrame, features: Sequence[str], label: str = "label") -> Data
     active = active.checkpoint(eager=True)
     levels: list[DataFrame] = []
     depth = 0
+    parts = spark.sparkContext.defaultParallelism
     while True:
-        stats = _entropy_from_counts(active.groupBy("path", "label").agg(F.sum("n").alias("n")), ["path"])
+        # Every aggregate, window and join of a level is keyed by ``path`` plus other columns,
+        # so one hash partitioning by path serves them all and the level needs no other shuffle.
+        level = active.repartition(parts, "path")
+        stats = _entropy_from_counts(level.groupBy("path", "label").agg(F.sum("n").alias("n")), ["path"])
         if depth < len(features):
-            chosen = best_feature(feature_gains(active, features, ["path"]), ["path"])
+            chosen = best_feature(feature_gains(level, features, ["path"]), ["path"])
             nodes = stats.join(chosen, "path", "left")
         else:
             nodes = stats.withColumn("feature", F.lit(None).cast("string")) \
@@ -150,7 +154,7 @@ def grow(rows: DataFrame, features: Sequence[str], label: str = "label") -> Data
                              F.when(split.isNotNull(), F.col("gain")).alias("gain"))
         levels.append(nodes)
         splits = nodes.filter(F.col("split_feature").isNotNull()).select("path", "split_feature")
-        routed = active.join(splits, "path")
+        routed = level.join(splits, "path")
         child = F.concat("path", F.array(F.struct(F.col("split_feature").alias("feature"),
                                                   _value_of(features, F.col("split_feature")).alias("value"))))
         active = routed.withColumn("path", child.cast(PATH_TYPE)).drop("split_feature")
