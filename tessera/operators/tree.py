@@ -29,9 +29,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.operators.joins import join_keyed
 from tessera.session import checkpoint_root
 
 GAIN_DECIMALS = 12
+BROADCAST_NODES = 2_000_000
 PATH_TYPE = T.ArrayType(T.StructType([T.StructField("feature", T.StringType()),
                                       T.StructField("value", T.StringType())]))
 
@@ -182,10 +184,16 @@ def predict(nodes: DataFrame, rows: DataFrame, features: Sequence[str]) -> DataF
     """
     features = list(features)
     other = [c for c in rows.columns if c not in features]
+    checkpoint_root(rows.sparkSession)
     active = rows.select(*other, *[F.col(f).cast("string").alias(f) for f in features]) \
         .withColumn("path", F.lit([]).cast(PATH_TYPE))
     node_info = nodes.select("path", "split_feature", "prediction")
     child_paths = nodes.select(F.col("path").alias("_child")).withColumn("_exists", F.lit(True))
+    # Every row starts at the root, so a shuffle join on the path would send all of them to
+    # one task. The node table is broadcast instead, after checking that it is small enough.
+    if nodes.count() > BROADCAST_NODES:
+        raise ValueError(f"a tree of more than {BROADCAST_NODES} nodes is not routed by broadcast")
+    node_info, child_paths = F.broadcast(node_info), F.broadcast(child_paths)
     done: list[DataFrame] = []
     for _ in range(len(features) + 1):
         at = active.join(node_info, "path")
@@ -193,8 +201,29 @@ def predict(nodes: DataFrame, rows: DataFrame, features: Sequence[str]) -> DataF
                                 _value_of(features, F.col("split_feature")).alias("value")))
         at = at.withColumn("_child", F.when(F.col("split_feature").isNotNull(),
                                             F.concat("path", step).cast(PATH_TYPE)))
-        at = at.join(child_paths, "_child", "left")
+        # Each level is materialised once, so the levels' outputs do not replay the joins of
+        # the levels above them.
+        at = at.join(child_paths, "_child", "left").checkpoint(eager=True)
         done.append(at.filter(F.col("_exists").isNull()).select(
             *other, *features, "prediction", F.col("split_feature").isNotNull().alias("stopped_early")))
         active = at.filter(F.col("_exists")).select(*other, *features, F.col("_child").alias("path"))
+        if active.isEmpty():
+            break
     return reduce(DataFrame.unionByName, done)
+
+
+def predict_rows(nodes: DataFrame, rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Every row of ``rows`` with ``prediction`` and ``stopped_early`` added.
+
+    Each distinct combination of feature values is routed down the tree once (see
+    :func:`predict`), so the routing joins run on a table bounded by the feature
+    cardinalities. The rows then get their combination's outcome through a null-safe keyed
+    join: broadcast when the routed table is small, salted otherwise, so a combination shared
+    by a large share of the rows never lands on one task.
+    """
+    features = list(features)
+    other = [c for c in rows.columns if c not in features]
+    as_text = rows.select(*other, *[F.col(f).cast("string").alias(f) for f in features])
+    combos = as_text.groupBy(*features).agg(F.count(F.lit(1)).alias("n"))
+    routed = predict(nodes, combos, features).select(*features, "prediction", "stopped_early")
+    return join_keyed(as_text, routed, features, null_safe=True)

@@ -87,6 +87,19 @@ def id3_holdout_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
              "n_stopped_early")
 
 
+def id3_predict(spark: SparkSession, tables_dir: str, tree_path: str | None = None) -> DataFrame:
+    """Label every application with a grown tree.
+
+    The tree is the node table saved at ``tree_path`` (as written by :func:`id3_tree_job`),
+    or, when none is given, the tree grown on the applications themselves. A row follows the
+    child for its value at each split and, when no child has that value, stops and takes
+    the majority class of the node where it stopped. Returns ``app_id, label, prediction,
+    stopped_early``, one row per application.
+    """
+    rows = _rows(Tables(spark, tables_dir))
+    nodes = spark.read.parquet(tree_path) if tree_path else tree.grow(rows, FEATURES)
+    return tree.predict_rows(nodes, rows, FEATURES).select("app_id", "label", "prediction", "stopped_early")
+
 # Reference SQL (DuckDB) for the root-level jobs above, over the input tables as views.
 # Feature values are compared as text; entropy uses log base 2.
 

@@ -134,6 +134,67 @@ def test_tree_laws(spark):
     assert acc.n == tree_jobs._rows(tree_jobs.Tables(spark, tables)).filter("app_id % 5 = 0").count()
 
 
+def _walk(nodes, row, features):
+    """Prediction and early stop of one row, following the node table by hand."""
+    by_path = {tuple((p.feature, p.value) for p in n.path): n for n in nodes}
+    path = ()
+    while True:
+        node = by_path[path]
+        if node.split_feature is None:
+            return node.prediction, False
+        child = path + ((node.split_feature, row[features.index(node.split_feature)]),)
+        if child not in by_path:
+            return node.prediction, True
+        path = child
+
+
+def test_predicted_rows_follow_the_tree_by_hand(spark):
+    feats = ["a", "b", "c"]
+    # Made-up rows: repeated rows, nulls as a branch of their own, and test values never seen in training.
+    train = [("x", "p", None, "yes"), ("x", "q", "m", "no"), ("y", "p", "m", "no"), ("y", None, "n", "yes"),
+             ("x", "p", None, "yes"), (None, "q", "n", "yes"), ("y", "p", "n", "no"), ("x", "q", "n", "no")]
+    test = [("x", "p", None), ("z", "p", "m"), (None, "q", "n"), ("y", None, "m"), ("y", "r", "n"),
+            ("x", "q", "m"), ("x", "q", "m"), (None, None, None)]
+    schema = "a string, b string, c string, label string"
+    nodes = tree.grow(spark.createDataFrame(train, schema), feats)
+    test_df = spark.createDataFrame([(i,) + r for i, r in enumerate(test)], "id int, a string, b string, c string")
+    node_rows = nodes.collect()
+    got = {r.id: (r.prediction, r.stopped_early) for r in tree.predict_rows(nodes, test_df, feats).collect()}
+    assert got == {i: _walk(node_rows, r, feats) for i, r in enumerate(test)}
+    assert any(stopped for _, stopped in got.values())
+
+
+def test_id3_predict_labels_every_application_once(spark):
+    tables = data_dir("odd")
+    got = tree_jobs.id3_predict(spark, tables)
+    rows = tree_jobs._rows(tree_jobs.Tables(spark, tables))
+    assert got.count() == rows.count() == got.select("app_id").distinct().count()
+    feats = list(tree_jobs.FEATURES)
+    nodes = tree.grow(rows, feats).collect()
+    expected = {r.app_id: _walk(nodes, [None if r[f] is None else str(r[f]) for f in feats], feats)
+                for r in rows.collect()}
+    assert {r.app_id: (r.prediction, r.stopped_early) for r in got.collect()} == expected
+
+
+@pytest.mark.parametrize("broadcast_rows", [1_000, 0])
+def test_null_safe_keyed_join_matches_nulls_in_both_modes(spark, broadcast_rows):
+    from tessera.operators.joins import join_keyed
+    facts = spark.createDataFrame([(1, "a", None), (2, None, None), (3, "a", "b"), (4, "c", None), (5, None, None)],
+                                  "id int, k1 string, k2 string")
+    keyed = spark.createDataFrame([("a", None, 10), (None, None, 20), ("a", "b", 30)],
+                                  "k1 string, k2 string, v int")
+    expected = {1: 10, 2: 20, 3: 30, 5: 20}
+    for how in ("inner", "left", "left_anti"):
+        out = join_keyed(facts, keyed, ["k1", "k2"], how, broadcast_rows=broadcast_rows, null_safe=True)
+        assert sorted(out.columns) == sorted(facts.columns + ([] if how == "left_anti" else ["v"]))
+        got = {r.id: (r.v if how != "left_anti" else None) for r in out.collect()}
+        if how == "inner":
+            assert got == expected
+        elif how == "left":
+            assert got == {**expected, 4: None}
+        else:
+            assert got == {4: None}
+
 # ------------------------------------------------------------------------------ ALS
 
 def test_als_user_vectors_solve_their_normal_equations(spark):
