@@ -176,6 +176,13 @@ def test_id3_predict_labels_every_application_once(spark):
     assert {r.app_id: (r.prediction, r.stopped_early) for r in got.collect()} == expected
 
 
+def test_id3_predict_from_a_saved_tree_equals_growing_it(spark):
+    tables = data_dir("odd")
+    path = os.path.join(_scratch(), "tree")
+    tree_jobs.id3_tree_job(spark, tables, out=path)
+    saved = set(tree_jobs.id3_predict(spark, tables, tree_path=path).collect())
+    assert saved == set(tree_jobs.id3_predict(spark, tables).collect())
+
 @pytest.mark.parametrize("broadcast_rows", [1_000, 0])
 def test_null_safe_keyed_join_matches_nulls_in_both_modes(spark, broadcast_rows):
     from tessera.operators.joins import join_keyed
