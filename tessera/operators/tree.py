@@ -29,11 +29,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.operators.joins import join_keyed
+from tessera.operators.joins import BROADCAST_ROWS, join_keyed, keyed_side
 from tessera.session import checkpoint_root
 
 GAIN_DECIMALS = 12
-BROADCAST_NODES = 2_000_000
 PATH_TYPE = T.ArrayType(T.StructType([T.StructField("feature", T.StringType()),
                                       T.StructField("value", T.StringType())]))
 
@@ -175,7 +174,8 @@ def summary(nodes: DataFrame) -> DataFrame:
                      F.coalesce(F.max("depth"), F.lit(0)).cast("int").alias("depth"))
 
 
-def predict(nodes: DataFrame, rows: DataFrame, features: Sequence[str]) -> DataFrame:
+def predict(nodes: DataFrame, rows: DataFrame, features: Sequence[str],
+            broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Route rows down the tree; adds ``prediction`` and ``stopped_early`` to every row.
 
     At a split a row follows the child for its value; when no child has that value it stops
@@ -187,23 +187,22 @@ def predict(nodes: DataFrame, rows: DataFrame, features: Sequence[str]) -> DataF
     checkpoint_root(rows.sparkSession)
     active = rows.select(*other, *[F.col(f).cast("string").alias(f) for f in features]) \
         .withColumn("path", F.lit([]).cast(PATH_TYPE))
-    node_info = nodes.select("path", "split_feature", "prediction")
-    child_paths = nodes.select(F.col("path").alias("_child")).withColumn("_exists", F.lit(True))
-    # Every row starts at the root, so a shuffle join on the path would send all of them to
-    # one task. The node table is broadcast instead, after checking that it is small enough.
-    if nodes.count() > BROADCAST_NODES:
-        raise ValueError(f"a tree of more than {BROADCAST_NODES} nodes is not routed by broadcast")
-    node_info, child_paths = F.broadcast(node_info), F.broadcast(child_paths)
+    # Every row starts at the root, so a plain shuffle join on the path would send all of them
+    # to one task. The node lookups are keyed joins instead: broadcast when the node table is
+    # small enough (checked once), salted otherwise.
+    node_info = keyed_side(nodes.select("path", "split_feature", "prediction"), ["path"], broadcast_rows)
+    child_paths = keyed_side(nodes.select(F.col("path").alias("_child")).withColumn("_exists", F.lit(True)),
+                             ["_child"], broadcast_rows)
     done: list[DataFrame] = []
     for _ in range(len(features) + 1):
-        at = active.join(node_info, "path")
+        at = node_info.join(active)
         step = F.array(F.struct(F.col("split_feature").alias("feature"),
                                 _value_of(features, F.col("split_feature")).alias("value")))
         at = at.withColumn("_child", F.when(F.col("split_feature").isNotNull(),
                                             F.concat("path", step).cast(PATH_TYPE)))
         # Each level is materialised once, so the levels' outputs do not replay the joins of
         # the levels above them.
-        at = at.join(child_paths, "_child", "left").checkpoint(eager=True)
+        at = child_paths.join(at, "left").checkpoint(eager=True)
         done.append(at.filter(F.col("_exists").isNull()).select(
             *other, *features, "prediction", F.col("split_feature").isNotNull().alias("stopped_early")))
         active = at.filter(F.col("_exists")).select(*other, *features, F.col("_child").alias("path"))
@@ -212,7 +211,8 @@ def predict(nodes: DataFrame, rows: DataFrame, features: Sequence[str]) -> DataF
     return reduce(DataFrame.unionByName, done)
 
 
-def predict_rows(nodes: DataFrame, rows: DataFrame, features: Sequence[str]) -> DataFrame:
+def predict_rows(nodes: DataFrame, rows: DataFrame, features: Sequence[str],
+                 broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Every row of ``rows`` with ``prediction`` and ``stopped_early`` added.
 
     Each distinct combination of feature values is routed down the tree once (see
@@ -225,5 +225,5 @@ def predict_rows(nodes: DataFrame, rows: DataFrame, features: Sequence[str]) ->
     other = [c for c in rows.columns if c not in features]
     as_text = rows.select(*other, *[F.col(f).cast("string").alias(f) for f in features])
     combos = as_text.groupBy(*features).agg(F.count(F.lit(1)).alias("n"))
-    routed = predict(nodes, combos, features).select(*features, "prediction", "stopped_early")
-    return join_keyed(as_text, routed, features, null_safe=True)
+    routed = predict(nodes, combos, features, broadcast_rows).select(*features, "prediction", "stopped_early")
+    return join_keyed(as_text, routed, features, broadcast_rows=broadcast_rows, null_safe=True)

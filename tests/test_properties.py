@@ -148,7 +148,8 @@ def _walk(nodes, row, features):
         path = child
 
 
-def test_predicted_rows_follow_the_tree_by_hand(spark):
+@pytest.mark.parametrize("broadcast_rows", [2_000_000, 0])
+def test_predicted_rows_follow_the_tree_by_hand(spark, broadcast_rows):
     feats = ["a", "b", "c"]
     # Made-up rows: repeated rows, nulls as a branch of their own, and test values never seen in training.
     train = [("x", "p", None, "yes"), ("x", "q", "m", "no"), ("y", "p", "m", "no"), ("y", None, "n", "yes"),
@@ -159,7 +160,8 @@ def test_predicted_rows_follow_the_tree_by_hand(spark):
     nodes = tree.grow(spark.createDataFrame(train, schema), feats)
     test_df = spark.createDataFrame([(i,) + r for i, r in enumerate(test)], "id int, a string, b string, c string")
     node_rows = nodes.collect()
-    got = {r.id: (r.prediction, r.stopped_early) for r in tree.predict_rows(nodes, test_df, feats).collect()}
+    got = {r.id: (r.prediction, r.stopped_early)
+           for r in tree.predict_rows(nodes, test_df, feats, broadcast_rows).collect()}
     assert got == {i: _walk(node_rows, r, feats) for i, r in enumerate(test)}
     assert any(stopped for _, stopped in got.values())
 
