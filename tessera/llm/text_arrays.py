@@ -53,8 +53,12 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[in
         row = end
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of maximal runs of word bytes, and each document's first word (n + 1 values)."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, table: np.ndarray,
+               breaks: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of maximal runs of word bytes, and each document's first word (n + 1 values).
+
+    Where ``breaks`` is true, a new word begins even inside a run.
+    """
     inside = table[data]
     starts, ends = inside.copy(), inside.copy()
     starts[1:] &= ~inside[:-1]
@@ -62,6 +66,9 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> tupl
     filled = offsets[1:] > offsets[:-1]
     first, last = offsets[:-1][filled], offsets[1:][filled] - 1
     starts[first], ends[last] = inside[first], inside[last]
+    if breaks is not None:
+        starts |= inside & breaks
+        ends[:-1] |= inside[:-1] & breaks[1:]
     starts = np.flatnonzero(starts)
     return starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, offsets)
 
@@ -105,3 +112,36 @@ def concat_ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     counts = np.asarray(counts, np.int64)
     before = np.cumsum(counts) - counts
     return np.arange(int(counts.sum())) + np.repeat(np.asarray(starts, np.int64) - before, counts)
+
+
+class WordCache:
+    """Remembers what was worked out for a word, so that repeated words cost a lookup.
+
+    Rows are handed out in order of learning. When more than ``limit`` words are known, the cache
+    starts over, which changes the cost and never the result.
+    """
+
+    def __init__(self, limit: int = 1_000_000):
+        self.limit = limit
+        self.keys, self.rows = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+
+    def lookup(self, hashes: np.ndarray, learn) -> np.ndarray:
+        """The row of every word; ``learn(indices, restart)`` adds rows for the words at ``indices``."""
+        unique, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
+        restart = len(self.keys) > self.limit
+        if restart:
+            self.keys, self.rows = self.keys[:0], self.rows[:0]
+        at = np.searchsorted(self.keys, unique)
+        known = np.zeros(len(unique), bool)
+        inside = at < len(self.keys)
+        known[inside] = self.keys[at[inside]] == unique[inside]
+        rows = np.empty(len(unique), np.int64)
+        rows[known] = self.rows[at[known]]
+        rows[~known] = np.arange(len(self.keys), len(self.keys) + int((~known).sum()))
+        if restart or not known.all():
+            learn(first[~known], restart)
+            self.keys = np.concatenate([self.keys, unique[~known]])
+            self.rows = np.concatenate([self.rows, rows[~known]])
+            order = np.argsort(self.keys, kind="stable")
+            self.keys, self.rows = self.keys[order], self.rows[order]
+        return rows[inverse]
