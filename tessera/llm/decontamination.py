@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import read
+from tessera.llm.tables import read, written
 from tessera.llm.text_arrays import (ALNUM_WORD, LOWER, SpanHash, concat_ranges, mix, text_slices,
                                      word_spans)
 
@@ -208,5 +208,5 @@ def remove_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     small enough. A document with a null id is judged by no other row and stays.
     """
     found = benchmark_passages(docs, items)
-    bad = found.where(is_contaminated(F.col("n_hit"), F.col("n_words"))).select("doc_id").distinct()
+    bad = written(found.where(is_contaminated(F.col("n_hit"), F.col("n_words"))).select("doc_id").distinct(), "contaminated")
     return docs.join(bad, "doc_id", "left_anti")

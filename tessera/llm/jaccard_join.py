@@ -162,3 +162,15 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     return (sets.join(alone, "id", "left").join(named, "id", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(
             F.coalesce("component_id", "first_id")).alias("component_id")))
+
+
+def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document, that of the smallest id, from every group of near-equal texts."""
+    found = similar_documents(docs, words, percent)
+    extra = written(found.where("doc_id != component_id").select("doc_id").distinct(), "near-copies")
+    return docs.join(extra, "doc_id", "left_anti")
+
+
+def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of every document, linked at nine tenths of common three-word shingles."""
+    return similar_documents(read(spark, tables_dir, "documents"))

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tessera.llm.tables import read
+from tessera.llm.tables import read, written
 from tessera.llm.text_arrays import LOWER, SPACED_WORD, SpanHash, WordCache, text_slices, word_spans
 
 UNKNOWN = "und"
@@ -268,5 +268,5 @@ def language_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def remove_unidentified(docs: DataFrame, model: LanguageModel, least_score: float = 0.5) -> DataFrame:
     """``docs`` without those that have no letters or fit no learned language clearly."""
     found = predict_languages(docs, model)
-    bad = found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < least_score)).select("doc_id").distinct()
+    bad = written(found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < least_score)).select("doc_id").distinct(), "unidentified")
     return docs.join(bad, "doc_id", "left_anti")
