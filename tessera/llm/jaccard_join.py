@@ -30,8 +30,9 @@ from tessera.llm.text_arrays import LOWER, SPACED_WORD, SpanHash, concat_ranges,
 
 SHINGLE_WORDS = 3
 THRESHOLD_PERCENT = 90
-LOCAL_SHARE = 0.01
-COMMON_SHARE = 0.001
+LOCAL_SHARE = 0.005
+COMMON_SHARE = 0.0005
+BUCKETS = 64
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -70,12 +71,16 @@ def _summary_batches(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[
     for batch in batches:
         for row, end, data, offsets in text_slices(batch.column(1)):
             hashes, first = shingle_sets(data, offsets, words)
-            yield pa.record_batch([batch.column(0).slice(row, end - row), pa.array(np.diff(first)), pa.array(_set_ids(hashes, first))],
-                                  ["doc_id", "n_shingles", "id"])
+            doc = np.repeat(np.arange(end - row), np.diff(first))
+            bucket = (hashes >> np.uint64(58)).astype(np.int64)
+            profile = np.bincount(doc * BUCKETS + bucket, minlength=(end - row) * BUCKETS).astype(np.int32)
+            yield pa.record_batch([batch.column(0).slice(row, end - row), pa.array(np.diff(first)), pa.array(_set_ids(hashes, first)),
+                                   pa.FixedSizeListArray.from_arrays(pa.array(profile), BUCKETS).cast(pa.list_(pa.int32()))],
+                                  ["doc_id", "n_shingles", "id", "profile"])
 
 
 def _common_batches(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    """Shingles found in a hundredth of a few megabytes' documents, with their counts there."""
+    """Shingles found in one of 200 of a few megabytes' documents, with their counts there."""
     for batch in batches:
         for row, end, data, offsets in text_slices(batch.column(0)):
             values, counts = np.unique(shingle_sets(data, offsets, words)[0], return_counts=True)
@@ -104,23 +109,20 @@ def _region_batches(batches: Iterator[pa.RecordBatch], words: int, percent: int,
                                                               ["place", "size"])], ["region", "id", "info"])
 
 
-def _set_batches(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+def _distance_batches(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row, end, data, offsets in text_slices(batch.column(1)):
-            hashes, first = shingle_sets(data, offsets, words)
-            sets = pa.LargeBinaryArray.from_buffers(pa.large_binary(), end - row, [None, pa.py_buffer(first.astype(np.int64) * 8), pa.py_buffer(hashes)])
-            yield pa.record_batch([batch.column(0).slice(row, end - row), sets.cast(pa.binary())], ["id", "items"])
-
-
-def _distance_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        distance = np.empty(batch.num_rows)
-        for i, (left, right) in enumerate(zip(batch.column(2), batch.column(3))):
-            left, right = (np.frombuffer(x.as_buffer(), np.uint64) for x in (left, right))
-            both = np.sort(np.concatenate([left, right]), kind="stable")
-            common = int((both[1:] == both[:-1]).sum())
-            distance[i] = 1 - common / (len(left) + len(right) - common)
-        yield pa.record_batch([batch.column(0), batch.column(1), pa.array(distance)], ["a", "b", "distance"])
+        for row, end, data, offsets in text_slices(batch.column(2)):
+            left, left_first = shingle_sets(data, offsets, words)
+            _, _, data, offsets = next(text_slices(batch.column(3).slice(row, end - row), 1 << 62))
+            right, right_first = shingle_sets(data, offsets, words)
+            distance = np.empty(end - row)
+            for i in range(end - row):
+                both = np.concatenate([left[left_first[i]:left_first[i + 1]], right[right_first[i]:right_first[i + 1]]])
+                both.sort()
+                common = int((both[1:] == both[:-1]).sum())
+                distance[i] = 1 - common / (len(both) - common)
+            yield pa.record_batch([batch.column(0).slice(row, end - row), batch.column(1).slice(row, end - row), pa.array(distance)],
+                                  ["a", "b", "distance"])
 
 
 def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = THRESHOLD_PERCENT,
@@ -131,8 +133,8 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    sets = written(docs.mapInArrow(lambda rows: _summary_batches(rows, words), f"doc_id {kind}, n_shingles bigint, id bigint"), "set-ids")
-    filled = sets.where("n_shingles > 0").groupBy("id").agg(F.min("doc_id").alias("doc_id"))
+    sets = written(docs.mapInArrow(lambda rows: _summary_batches(rows, words), f"doc_id {kind}, n_shingles bigint, id bigint, profile array<int>"), "set-ids")
+    filled = sets.where("n_shingles > 0").groupBy("id").agg(F.min("doc_id").alias("doc_id"), F.first("profile").alias("profile"))
     found = docs.select("text").mapInArrow(lambda rows: _common_batches(rows, words), "shingle bigint, docs bigint")
     least = max(3, int(COMMON_SHARE * sets.count()))
     table = found.groupBy("shingle").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= least).toArrow()
@@ -147,19 +149,33 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
         rest = F.least(x["size"] - x["place"], y["size"] - y["place"])
         return (100 + percent) * rest.cast("bigint") >= percent * (x["size"] + y["size"]).cast("bigint")
 
-    def prepare(ids: DataFrame):
-        wanted = docs.join(filled.join(ids, "id"), "doc_id").select("id", "text")
-        stored = written(wanted.mapInArrow(lambda rows: _set_batches(rows, words), "id bigint, items binary").dropDuplicates(["id"]), "sets")
-        side = lambda name: stored.select(F.col("id").alias(name), F.col("items").alias(f"{name}_items"))
-        return lambda pairs: (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_items", "b_items")
-                              .mapInArrow(_distance_batches, "a bigint, b bigint, distance double"))
+    def classes(info):
+        """Sizes of linked sets differ by no more than one step."""
+        step = F.floor(F.log(info["size"]) / -np.log(percent / 100 - 1e-6))
+        return F.array(step, step + 1)
 
-    groups = link_regions(members, possible, prepare, 1 - percent / 100 + 1e-12)
+    def prepare(ids: DataFrame):
+        """Compare profiles first: counts by bucket differ by no more than the sets do."""
+        firsts = filled.join(ids, "id")
+        texts = written(docs.join(firsts.select("id", "doc_id"), "doc_id").select("id", "text"), "near-texts")
+        profiles = written(firsts.select("id", "profile"), "profiles")
+        side = lambda table, column, name: table.select(F.col("id").alias(name), F.col(column).alias(f"{name}_{column}"))
+        both = F.aggregate(F.zip_with("a_profile", "b_profile", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
+        size = lambda column: F.aggregate(column, F.lit(0), lambda x, y: x + y)
+        near = (100 + percent) * both.cast("bigint") >= percent * (size("a_profile") + size("b_profile")).cast("bigint")
+
+        def measure(pairs: DataFrame) -> DataFrame:
+            close = pairs.join(side(profiles, "profile", "a"), "a").join(side(profiles, "profile", "b"), "b").where(near).select("a", "b")
+            return (written(close, "near-pairs").join(side(texts, "text", "a"), "a").join(side(texts, "text", "b"), "b")
+                    .select("a", "b", "a_text", "b_text").mapInArrow(lambda rows: _distance_batches(rows, words), "a bigint, b bigint, distance double"))
+        return measure
+
+    groups = link_regions(members, possible, prepare, 1 - percent / 100 + 1e-12, classes=classes)
     named = groups.join(filled, "id")
     least_id = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = named.join(least_id, "component").select("id", "component_id")
     alone = filled.select("id", F.col("doc_id").alias("first_id"))
-    return (sets.join(alone, "id", "left").join(named, "id", "left").select(
+    return (sets.select("doc_id", "n_shingles", "id").join(alone, "id", "left").join(named, "id", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(
             F.coalesce("component_id", "first_id")).alias("component_id")))
 

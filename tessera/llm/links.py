@@ -44,24 +44,34 @@ def components(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array("a", "b")).alias("id"), F.col("a").alias("component")).distinct()
 
 
-def shared_regions(members: DataFrame) -> DataFrame:
-    """The ``members`` (region, id, info) that meet another id, each set of members only once."""
+def _met(members: DataFrame) -> DataFrame:
+    """The ``members`` whose region holds another id."""
     busy = members.groupBy("region").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    met = written(members.join(busy.select("region"), "region", "left_semi").dropDuplicates(["region", "id"]), "regions")
+    return written(members.join(busy.select("region"), "region", "left_semi").dropDuplicates(["region", "id"]), "regions")
+
+
+def shared_regions(members: DataFrame, classes: Callable[[Column], Column] | None = None) -> DataFrame:
+    """The ``members`` (region, id, info) that meet another id, each set of members only once.
+
+    ``classes`` may give an array of classes from a row's info; only rows with a common class meet.
+    """
+    met = _met(members)
+    if classes:
+        met = _met(met.withColumn("class", F.explode(classes(F.col("info")))).select(F.xxhash64("region", "class").alias("region"), "id", "info"))
     sets = met.groupBy("region").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id", "info")).alias("x"), F.sum(F.shiftright("id", 24)).alias("s"))
     return written(met.join(sets.groupBy("n", "x", "s").agg(F.min("region").alias("region")).select("region"), "region", "left_semi"), "regions")
 
 
 def link_regions(members: DataFrame, possible: Callable[[Column, Column], Column], prepare: Callable[[DataFrame], Callable[[DataFrame], DataFrame]],
-                 radius: float, rounds: int = ROUNDS) -> DataFrame:
+                 radius: float, rounds: int = ROUNDS, classes: Callable[[Column], Column] | None = None) -> DataFrame:
     """Components (``id``, ``component``) of the links among members of common regions.
 
     ``members``: region, id and ``info``, a struct from which ``possible`` tells cheaply that two
     rows may be linked; the member with the least ``info`` is its region's first pivot.
     ``prepare`` gets the ids that met and returns a function that adds ``distance``, a metric, to
-    pairs ``a``, ``b``; a distance of at most ``radius`` is a link.
+    pairs ``a``, ``b``; a distance of at most ``radius`` is a link, and pairs that it leaves out or gives no distance are none.
     """
-    left = shared_regions(members).withColumn("near", F.lit(None).cast("double")).withColumn("color", F.col("id"))
+    left = shared_regions(members, classes).withColumn("near", F.lit(None).cast("double")).withColumn("color", F.col("id"))
     measure, links = prepare(left.select("id").distinct()), None
 
     def measured(pairs: DataFrame) -> DataFrame:
