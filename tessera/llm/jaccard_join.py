@@ -82,7 +82,7 @@ def _summary_batches(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[
 def _common_batches(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     """Shingles found in one of 200 of a few megabytes' documents, with their counts there."""
     for batch in batches:
-        for row, end, data, offsets in text_slices(batch.column(0)):
+        for row, end, data, offsets in text_slices(batch.column(0), 2_000_000):
             values, counts = np.unique(shingle_sets(data, offsets, words)[0], return_counts=True)
             often = counts >= max(3, LOCAL_SHARE * (end - row))
             yield pa.record_batch([pa.array(values[often].view(np.int64)), pa.array(counts[often])], ["shingle", "docs"])

@@ -28,17 +28,19 @@ from tessera.llm.tables import read, written
 
 HE, SHE = r"(?:Mr\.?|Herr|Monsieur|Señor|господин)", r"(?:Mrs\.?|Ms\.?|Miss|Frau|Madame|Señora|госпожа)"
 WORD = r"\p{Lu}[\p{L}'-]{1,30}"
-#: One group for each kind. A first name stands between a title and a family name.
+#: One group for each kind, each with a cheap test before any look back. A first name stands between a title and a family name.
 KINDS = {
     "email": r"(?<![\w.+-])[\w.+-]{1,64}@[\w-]{1,63}(?:\.[\w-]{1,63})*\.\p{L}{2,24}\b",
-    "secret": r"\bAKIA[0-9A-Z]{16}\b|(?<=\b(?:password|token|secret|api_key)\s{0,2}[=:]\s{0,2}\"?)[\w-]{12,200}",
+    "secret": r"\bAKIA[0-9A-Z]{16}\b|(?<![\w-])(?=[\w-]{12})(?<=\b(?:password|token|secret|api_key)\s{0,2}[=:]\s{0,2}\"?)[\w-]{12,200}",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "card": r"(?<!\d)[3-6]\d{3}(?:[ -]?\d{4}){3}(?!\d)",
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<![\w(])\(?\d{3}\)?[ .-]\d{3}[.-]\d{4}(?!\d)",
-    "he": rf"(?<=\b{HE}\s){WORD}(?=\s{WORD})",
-    "she": rf"(?<=\b{SHE}\s){WORD}(?=\s{WORD})",
-    "family": rf"(?<=\b(?:{HE}|{SHE})\s(?:{WORD}\s)?){WORD}",
+    "he": rf"(?=\p{{Lu}})(?<=\b{HE}\s){WORD}(?=\s{WORD})",
+    "she": rf"(?=\p{{Lu}})(?<=\b{SHE}\s){WORD}(?=\s{WORD})",
+    "family": rf"(?=\p{{Lu}})(?<=\b(?:{HE}|{SHE})\s(?:{WORD}\s)?){WORD}",
 }
+#: Every text with an entity has one of these.
+HINT = rf"[0-9@]|{HE}|{SHE}|(?:password|token|secret|api_key)\s{{0,2}}[=:]"
 PATTERN = "|".join(f"({p})" for p in KINDS.values())
 #: First names for surrogates, by gender and script.
 FIRST_NAMES = {
@@ -112,7 +114,7 @@ def found_entities(text: Column) -> Column:
                                    reversed(range(len(KINDS))), F.lit("secret"))
         named = let(groups, lambda g: F.transform(found, lambda m, i: F.struct(kind(g, i).alias("kind"), m.alias("text"))))
         return F.transform(named, lambda e: F.struct(e["kind"].alias("kind"), e["text"].alias("text"), canonical(e["kind"], e["text"]).alias("entity")))
-    return let(matches, lambda found: F.when(F.size(found) > 0, with_kinds(found)))
+    return F.when(text.rlike(HINT), let(matches, lambda found: F.when(F.size(found) > 0, with_kinds(found))))
 
 
 def _clashes(entities: DataFrame, key: str) -> DataFrame:

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
@@ -121,7 +121,7 @@ class WordCache:
     starts over, which changes the cost and never the result.
     """
 
-    def __init__(self, limit: int = 1_000_000):
+    def __init__(self, limit: int = 500_000):
         self.limit = limit
         self.keys, self.rows = np.zeros(0, np.uint64), np.zeros(0, np.int64)
 
