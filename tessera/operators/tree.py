@@ -106,7 +106,9 @@ def feature_gains(prof: DataFrame, features: Sequence[str], node_keys: Sequence[
                  F.first("base_entropy").alias("base_entropy"),
                  (F.sum(F.col("n_rows") / F.col("_node_rows") * F.col("entropy")) + F.lit(0.0))
                  .alias("cond_entropy")))
-    out = cond.withColumn("gain", F.col("base_entropy") - F.col("cond_entropy"))
+    # Rounding can push the difference a little outside its exact range.
+    gain = F.greatest(F.lit(0.0), F.least("base_entropy", F.col("base_entropy") - F.col("cond_entropy")))
+    out = cond.withColumn("gain", gain)
     return out if node_keys else out.drop("_all")
 
 
@@ -136,11 +138,10 @@ def grow(rows: DataFrame, features: Sequence[str], label: str = "label") -> Data
     active = active.checkpoint(eager=True)
     levels: list[DataFrame] = []
     depth = 0
-    parts = spark.sparkContext.defaultParallelism
     while True:
-        # Every aggregate, window and join of a level is keyed by ``path`` plus other columns,
-        # so one hash partitioning by path serves them all and the level needs no other shuffle.
-        level = active.repartition(parts, "path")
+        # All rows of the first level share one path, so the profiles stay where they are and
+        # partial aggregates do the work before anything is shuffled by path.
+        level = active
         stats = _entropy_from_counts(level.groupBy("path", "label").agg(F.sum("n").alias("n")), ["path"])
         if depth < len(features):
             chosen = best_feature(feature_gains(level, features, ["path"]), ["path"])

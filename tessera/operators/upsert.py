@@ -31,7 +31,9 @@ def committed(spark: SparkSession, root: str) -> DataFrame | None:
     """The commit records of the table at ``root`` (``v`` plus JSON ``info``), or None."""
     try:
         return spark.read.schema("info string, v long").json(f"{root.rstrip('/')}/_commits")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

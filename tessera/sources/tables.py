@@ -87,5 +87,15 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one input table from ``tables_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    """Read one input table from ``tables_dir`` with its declared schema.
+
+    Raises when a declared column is missing or has another type, instead of reading nulls.
+    """
+    path = table_path(tables_dir, name)
+    kind = lambda field: field.dataType.simpleString().replace("timestamp_ntz", "timestamp")
+    stored = {field.name: kind(field) for field in spark.read.parquet(path).schema}
+    wrong = [f"{f.name}: {kind(f)} declared, {stored.get(f.name, 'nothing')} stored"
+             for f in SCHEMAS[name] if stored.get(f.name) != kind(f)]
+    if wrong:
+        raise ValueError(f"{path} does not have its declared schema: {'; '.join(wrong)}")
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
