@@ -1,24 +1,26 @@
 """Structured Streaming jobs over arriving rating events.
 
-The source is a folder of Parquet files of rating rows that arrive over time, in
-``received_at`` order at file granularity. Every job checkpoints its progress and state, so a
-stop and restart from the same checkpoint neither loses nor repeats output:
+The source is a folder of Parquet files of rating rows. Files may overlap in time and arrive in
+any order, and no row can make another one count as late:
 
 * :func:`dedup_to_table`     -- valid events, redeliveries dropped, appended to a clean table.
 * :func:`quarantine_to_table` -- invalid rows with a reason, appended to a quarantine table.
 * :func:`daily_movie_counts` -- count and mean rating per movie and UTC day of rating, each
-  window emitted once, when the watermark says no counted event can still arrive.
+  day appended once, when no counted event can still arrive.
 * :func:`residuals_by_day`   -- error of a saved factor model on arriving events, per UTC
-  day of arrival (a stream-static join with the factor tables).
+  day of arrival.
 * :func:`latest_rating_state` -- the current rating per (user, movie), kept up to date
   through an idempotent upsert sink.
 
-Redeliveries are identical rows, so they share ``received_at``; de-duplication keys include
-that column and the watermark on it bounds the de-duplication state.
+Every job checkpoints its progress. Redeliveries are identical rows; they are found among the
+stored rows of the same day (see :mod:`tessera.streaming.sinks`), so a stop and restart neither
+loses nor repeats output.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,57 +28,28 @@ from tessera.functions.vectors import dot
 from tessera.operators import upsert
 from tessera.sources.ratings import EVENT_COLUMNS, is_valid, quarantine_reason
 from tessera.sources.tables import SCHEMAS
+from tessera.streaming.sinks import DAY_MICROS, PARTITION, append_final_days, append_unseen, run, stored, utc_day
 
-DAY_MICROS = 86_400 * 1_000_000
-LATE_LIMIT = "8 days"
-LATE_LIMIT_MICROS = 8 * DAY_MICROS
+LATE_DAYS = 8
 
 
-def rating_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
+def rating_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """Rating rows arriving as Parquet files under ``source`` (a folder or glob)."""
     return (spark.readStream.schema(SCHEMAS["ratings"])
             .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
 
 
-def utc_day(ts: str) -> F.Column:
-    """Calendar day (UTC) of a timestamp, independent of the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / DAY_MICROS).cast("int"))
-
-
-def _run(writer, available_now: bool = True):
-    query = (writer.trigger(availableNow=True) if available_now else writer).start()
-    if available_now:
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
-    return query
-
-
-def after_watermark(condition: F.Column, event_time: str) -> F.Column:
-    """``condition`` as one expression over the event-time column.
-
-    The optimiser pushes a filter below the watermark when the filter does not read the
-    event-time column, and the rows it drops would then no longer advance event time. Every
-    arriving row -- valid or not -- is evidence of how far the stream has progressed, so the
-    validity test is phrased to read the event-time column and stays above the watermark.
-    """
-    return F.when(F.col(event_time).isNotNull(), condition).otherwise(F.lit(False))
-
-
-def valid_deduplicated(stream: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Valid events with redeliveries (identical rows) removed, watermarked on ``received_at``."""
-    return (stream.withWatermark("received_at", delay)
-            .filter(after_watermark(is_valid(), "received_at"))
-            .dropDuplicates(list(EVENT_COLUMNS)))
+def valid_events(spark: SparkSession, source: str) -> DataFrame:
+    """The stream's valid rows, redeliveries included."""
+    return rating_stream(spark, source).where(is_valid()).select(*EVENT_COLUMNS)
 
 
 def dedup_to_table(spark: SparkSession, source: str, table: str, checkpoint: str,
                    available_now: bool = True) -> DataFrame:
     """Append each distinct valid event once to the Parquet table at ``table``."""
-    clean = valid_deduplicated(rating_stream(spark, source)).select(*EVENT_COLUMNS)
-    _run(clean.writeStream.format("parquet").option("path", table)
-         .option("checkpointLocation", checkpoint).outputMode("append"), available_now)
-    return spark.read.schema(SCHEMAS["ratings"]).parquet(table)
+    events = valid_events(spark, source)
+    run(events, lambda batch: append_unseen(batch, table, EVENT_COLUMNS, utc_day("received_at")), checkpoint, available_now)
+    return stored(spark, table, events.schema).drop(PARTITION)
 
 
 def quarantine_to_table(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -84,66 +57,61 @@ def quarantine_to_table(spark: SparkSession, source: str, table: str, checkpoint
     """Append every invalid row, once per occurrence, with its reason."""
     bad = (rating_stream(spark, source).select(*EVENT_COLUMNS, quarantine_reason().alias("reason"))
            .filter(F.col("reason").isNotNull()))
-    _run(bad.writeStream.format("parquet").option("path", table)
-         .option("checkpointLocation", checkpoint).outputMode("append"), available_now)
-    return spark.read.parquet(table)
+    writer = bad.writeStream.format("parquet").option("path", table).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer.trigger(availableNow=True).start().awaitTermination()
+    else:
+        writer.start()
+    return spark.read.schema(bad.schema).parquet(table)
 
 
 def daily_movie_counts(spark: SparkSession, source: str, table: str, checkpoint: str,
-                       available_now: bool = True) -> DataFrame:
+                       complete_until: datetime | None = None) -> DataFrame:
     """Count and mean rating per (movie, UTC day of rating) over events at most 8 days late.
 
-    An event counts when ``received_at <= rated_at + 8 days``. The watermark trails the
-    newest ``rated_at`` by 8 days, so with arrival in ``received_at`` order no counted event
-    is ever behind it, and a day's row is appended exactly once, when the watermark passes
-    the end of the day.
+    An event counts when ``received_at <= rated_at + 8 days``, whatever else arrives. Each run
+    reads what is new and appends the days that are final at ``complete_until``, the time up to
+    which all arrivals are in the source; without it the source has ended and all days are final.
     """
-    s = rating_stream(spark, source).withWatermark("rated_at", LATE_LIMIT)
-    on_time = F.unix_micros("received_at") <= F.unix_micros("rated_at") + LATE_LIMIT_MICROS
-    counted = s.filter(after_watermark(is_valid() & on_time, "rated_at")).dropDuplicates(list(EVENT_COLUMNS))
-    agg = (counted.groupBy("item_id", F.window("rated_at", "1 day").alias("w"))
-           .agg(F.count(F.lit(1)).alias("n_events"), F.avg("rating").alias("avg_rating")))
-    out = agg.select("item_id", F.date_from_unix_date(
-        F.floor(F.unix_micros("w.start") / DAY_MICROS).cast("int")).alias("day"), "n_events", "avg_rating")
-    _run(out.writeStream.format("parquet").option("path", table)
-         .option("checkpointLocation", checkpoint).outputMode("append"), available_now)
-    return spark.read.parquet(table)
+    on_time = F.unix_micros("received_at") <= F.unix_micros("rated_at") + LATE_DAYS * DAY_MICROS
+
+    def counts(events: DataFrame) -> DataFrame:
+        return (events.groupBy("item_id", utc_day("rated_at").alias("day"))
+                .agg(F.count(F.lit(1)).alias("n_events"), F.avg("rating").alias("avg_rating")))
+
+    return append_final_days(valid_events(spark, source).where(on_time), table, checkpoint, utc_day("rated_at"),
+                             ["item_id", "day"], counts, LATE_DAYS, complete_until)
 
 
 def residuals_by_day(spark: SparkSession, source: str, user_factors: DataFrame,
                      item_factors: DataFrame, table: str, checkpoint: str, rank: int = 10,
-                     delay: str = "1 hour", available_now: bool = True) -> DataFrame:
-    """Per UTC day of arrival: events, scored events and the model's mean squared error."""
-    s = valid_deduplicated(rating_stream(spark, source), delay)
+                     complete_until: datetime | None = None) -> DataFrame:
+    """Per UTC day of arrival: events, scored events and the model's mean squared error.
+
+    Days are appended once, when they are final; see :func:`daily_movie_counts`.
+    """
     u = user_factors.select("user_id", F.col("features").alias("_uf"))
     i = item_factors.select("item_id", F.col("features").alias("_if"))
-    scored = (s.join(u, "user_id", "left").join(i, "item_id", "left")
-              .withColumn("prediction", dot("_uf", "_if", rank)))
-    err = F.pow(F.col("rating") - F.col("prediction"), 2)
-    agg = (scored.groupBy(F.window("received_at", "1 day").alias("w"))
-           .agg(F.count(F.lit(1)).alias("n_events"), F.count("prediction").alias("n_scored"),
-                F.avg(err).alias("mse")))
-    out = agg.select(F.date_from_unix_date(
-        F.floor(F.unix_micros("w.start") / DAY_MICROS).cast("int")).alias("day"),
-        "n_events", "n_scored", "mse")
-    _run(out.writeStream.format("parquet").option("path", table)
-         .option("checkpointLocation", checkpoint).outputMode("append"), available_now)
-    return spark.read.parquet(table)
+
+    def errors(events: DataFrame) -> DataFrame:
+        scored = (events.join(u, "user_id", "left").join(i, "item_id", "left")
+                  .withColumn("prediction", dot("_uf", "_if", rank)))
+        return scored.groupBy(utc_day("received_at").alias("day")).agg(
+            F.count(F.lit(1)).alias("n_events"), F.count("prediction").alias("n_scored"),
+            F.avg(F.pow(F.col("rating") - F.col("prediction"), 2)).alias("mse"))
+
+    return append_final_days(valid_events(spark, source), table, checkpoint, utc_day("received_at"), ["day"], errors,
+                             complete_until=complete_until)
 
 
 def latest_rating_state(spark: SparkSession, source: str, table_root: str, checkpoint: str,
-                        delay: str = "1 hour", available_now: bool = True) -> DataFrame:
+                        available_now: bool = True) -> DataFrame:
     """Keep the current rating per (user, movie) in an upsert sink fed by the stream.
 
     Each micro-batch is merged with :func:`tessera.operators.upsert.merge_rating_events`,
-    which recognises events it has already merged; a micro-batch replayed after a failure
-    therefore leaves the table unchanged.
+    which recognises events it has already merged; redeliveries and replayed micro-batches
+    therefore leave the table unchanged.
     """
-    clean = valid_deduplicated(rating_stream(spark, source), delay).select(*EVENT_COLUMNS)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert.merge_rating_events(batch.sparkSession, table_root, batch)
-
-    _run(clean.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-         .outputMode("append"), available_now)
+    run(valid_events(spark, source), lambda batch: upsert.merge_rating_events(batch.sparkSession, table_root, batch),
+        checkpoint, available_now)
     return upsert.read_current(spark, table_root)
