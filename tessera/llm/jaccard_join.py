@@ -6,9 +6,10 @@ meet at one of the first few pivots of both, so each document is copied only to
 (a tenth of its shingles for a similarity of 0.9). Inside the regions, documents are joined by
 :func:`tessera.llm.links.link_regions`, again with pivots and the triangle inequality.
 
-Rarity comes from the shingles that are frequent in some part of the corpus; they are counted
-over all documents. It only decides which pivots come first, so it changes the cost and never
-the result. Documents with equal sets are handled as one.
+Rarity comes from counts over all documents: shingles that are frequent in some part of the
+corpus come last, and the others are ordered by how frequent their words are. It only decides
+which pivots come first, so it changes the cost and never the result. Documents with equal sets
+are handled as one.
 
 Nulls and odd rows: documents without words have an empty set and are linked with nothing; those
 with fewer words than a shingle have one element, the whole sequence; repeated rows fall
@@ -18,6 +19,7 @@ together. Extra columns are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -30,21 +32,60 @@ from tessera.llm.text_arrays import LOWER, SPACED_WORD, SpanHash, concat_ranges,
 
 SHINGLE_WORDS = 3
 THRESHOLD_PERCENT = 90
-LOCAL_SHARE = 0.005
 COMMON_SHARE = 0.0005
+WORD_SHARE = 0.000002
 BUCKETS = 64
+NAME_BITS = np.uint64(58)
 
 
-def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+def _levels_of(hashes: np.ndarray, known: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """The level of every hash, 0 where it is not among the sorted ``known`` ones."""
+    if not len(known):
+        return np.zeros(len(hashes), np.int64)
+    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+    return np.where(known[at] == hashes, levels[at], 0)
+
+
+@dataclass
+class Rarity:
+    """Frequent words and shingles (sorted hashes) with levels from 1 to 31, rarest first.
+
+    Both tables hold only what exceeds a fixed share of the corpus, so their size is bounded.
+    """
+
+    words: np.ndarray
+    word_levels: np.ndarray
+    shingles: np.ndarray
+    shingle_levels: np.ndarray
+
+    def ranked(self, hashes: np.ndarray, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The hashes of word windows with their upper bits replaced, so that rare ones sort first."""
+        sums = np.concatenate([[0], np.cumsum(_levels_of(codes, self.words, self.word_levels))])
+        by_words = (sums[ends] - sums[starts]) // np.maximum(ends - starts, 1)
+        frequent = _levels_of(hashes, self.shingles, self.shingle_levels)
+        level = np.where(frequent > 0, 32 + frequent, by_words).astype(np.uint64)
+        return (level << NAME_BITS) | _names(hashes)
+
+
+def _names(hashes: np.ndarray) -> np.ndarray:
+    """The bits of shingle hashes that ranking keeps."""
+    return hashes & np.uint64((1 << int(NAME_BITS)) - 1)
+
+
+def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int, rarity: Rarity | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct shingle hashes of every text end to end, and the first of each (n + 1 values)."""
     data = LOWER[data]
     starts, ends, first = word_spans(data, offsets, SPACED_WORD)
-    codes = SpanHash(SpanHash(data).spans(starts, ends))
+    said = SpanHash(data).spans(starts, ends)
+    codes = SpanHash(said)
     count = np.diff(first)
     windows = np.where(count >= words, count - words + 1, np.minimum(count, 1))
     at = concat_ranges(first[:-1], windows)
     doc = np.repeat(np.arange(len(count)), windows)
-    hashes = codes.spans(at, np.minimum(at + words, first[doc + 1]))
+    until = np.minimum(at + words, first[doc + 1])
+    hashes = codes.spans(at, until)
+    if rarity:
+        hashes = rarity.ranked(hashes, said, at, until)
     for low, high in _slices(windows):
         hashes[low:high].sort()
     new = np.ones(len(doc), bool)
@@ -64,7 +105,7 @@ def _sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 def _set_ids(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     """A 64-bit name for every set."""
-    return mix(_sums(mix(hashes), first) + np.diff(first).astype(np.uint64)).view(np.int64)
+    return mix(_sums(mix(_names(hashes)), first) + np.diff(first).astype(np.uint64)).view(np.int64)
 
 
 def _summary_batches(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -79,30 +120,42 @@ def _summary_batches(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[
                                   ["doc_id", "n_shingles", "id", "profile"])
 
 
-def _common_batches(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    """Shingles found in one of 200 of a few megabytes' documents, with their counts there."""
+def _frequent_batches(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    """Words and shingles that return within a few megabytes of text, with their counts there."""
     for batch in batches:
-        for row, end, data, offsets in text_slices(batch.column(0), 2_000_000):
-            values, counts = np.unique(shingle_sets(data, offsets, words)[0], return_counts=True)
-            often = counts >= max(3, LOCAL_SHARE * (end - row))
-            yield pa.record_batch([pa.array(values[often].view(np.int64)), pa.array(counts[often])], ["shingle", "docs"])
-
-
-def _region_batches(batches: Iterator[pa.RecordBatch], words: int, percent: int, common: np.ndarray, level: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for _, _, data, offsets in text_slices(batch.column(0), 2_000_000):
+            lower = LOWER[data]
+            said = SpanHash(lower).spans(*word_spans(lower, offsets, SPACED_WORD)[:2])
+            for of_words, hashes, least in ((True, said, 2), (False, shingle_sets(data, offsets, words)[0], 3)):
+                values, counts = np.unique(hashes, return_counts=True)
+                often = counts >= least
+                yield pa.record_batch([pa.array(np.full(int(often.sum()), of_words)), pa.array(values[often].view(np.int64)), pa.array(counts[often])],
+                                      ["of_words", "hash", "n"])
+
+
+def _rarity(texts: DataFrame, words: int, n_docs: int) -> Rarity:
+    """Levels of the words and shingles that exceed their share of all words or documents."""
+    found = texts.mapInArrow(lambda rows: _frequent_batches(rows, words), "of_words boolean, hash bigint, n bigint")
+    counts = written(found.groupBy("of_words", "hash").agg(F.sum("n").alias("n")), "frequent")
+    n_words = counts.where("of_words").agg(F.sum("n")).first()[0] or 0
+
+    def table(kind: str, least: float) -> tuple[np.ndarray, np.ndarray]:
+        rows = counts.where(kind).where(F.col("n") >= least).select("hash", "n").toArrow()
+        hashes, n = rows["hash"].to_numpy().astype(np.int64).view(np.uint64), rows["n"].to_numpy()
+        order = np.argsort(hashes)
+        steps = np.log2(n[order] / least) * 30 / np.log2(max(2, n.max(initial=1) / least))
+        return hashes[order], np.clip(1 + steps, 1, 31).astype(np.int64)
+    return Rarity(*table("of_words", max(2, WORD_SHARE * n_words)), *table("not of_words", max(3, COMMON_SHARE * n_docs)))
+
+
+def _region_batches(batches: Iterator[pa.RecordBatch], words: int, percent: int, rarity: Rarity) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, _, data, offsets in text_slices(batch.column(0)):
-            hashes, first = shingle_sets(data, offsets, words)
+            hashes, first = shingle_sets(data, offsets, words, rarity)
             size = np.diff(first)
-            order = np.zeros(len(hashes), np.int64)
-            if len(common):
-                at = np.minimum(np.searchsorted(common, hashes), len(common) - 1)
-                order = np.where(common[at] == hashes, level[at], 0)
-            by_rarity, frequent = np.arange(len(hashes)), np.diff(np.concatenate([[0], np.cumsum(order > 0)])[first]) > 0
-            for low, high in zip(first[:-1][frequent].tolist(), first[1:][frequent].tolist()):
-                by_rarity[low:high] = low + np.argsort(order[low:high], kind="stable")
             reach = size - -(-size * percent // 100) + (size > 0)
             place = concat_ranges(np.zeros(len(size), np.int64), reach)
-            regions = hashes[by_rarity[concat_ranges(first[:-1], reach)]]
+            regions = hashes[concat_ranges(first[:-1], reach)]
             ids = _set_ids(hashes, first)
             yield pa.record_batch([pa.array(regions.view(np.int64)), pa.array(np.repeat(ids, reach)),
                                    pa.StructArray.from_arrays([pa.array(place.astype(np.int32)), pa.array(np.repeat(size, reach).astype(np.int32))],
@@ -135,13 +188,8 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     kind = docs.schema["doc_id"].dataType.simpleString()
     sets = written(docs.mapInArrow(lambda rows: _summary_batches(rows, words), f"doc_id {kind}, n_shingles bigint, id bigint, profile array<int>"), "set-ids")
     filled = sets.where("n_shingles > 0").groupBy("id").agg(F.min("doc_id").alias("doc_id"), F.first("profile").alias("profile"))
-    found = docs.select("text").mapInArrow(lambda rows: _common_batches(rows, words), "shingle bigint, docs bigint")
-    least = max(3, int(COMMON_SHARE * sets.count()))
-    table = found.groupBy("shingle").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= least).toArrow()
-    common = table["shingle"].to_numpy().astype(np.int64).view(np.uint64)
-    by_hash = np.argsort(common)
-    common, level = common[by_hash], np.ceil(np.log2(table["docs"].to_numpy()[by_hash])).astype(np.int64)
-    members = docs.select("text").mapInArrow(lambda rows: _region_batches(rows, words, percent, common, level),
+    rarity = _rarity(docs.select("text"), words, sets.count())
+    members = docs.select("text").mapInArrow(lambda rows: _region_batches(rows, words, percent, rarity),
                                              "region bigint, id bigint, info struct<place:int,size:int>")
 
     def possible(x, y):
@@ -166,7 +214,10 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
 
         def measure(pairs: DataFrame) -> DataFrame:
             close = pairs.join(side(profiles, "profile", "a"), "a").join(side(profiles, "profile", "b"), "b").where(near).select("a", "b")
-            return (written(close, "near-pairs").join(side(texts, "text", "a"), "a").join(side(texts, "text", "b"), "b")
+            close = written(close, "near-pairs")
+            needed = close.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+            few = written(texts.join(needed, "id", "left_semi"), "compared-texts")
+            return (close.join(side(few, "text", "a"), "a").join(side(few, "text", "b"), "b")
                     .select("a", "b", "a_text", "b_text").mapInArrow(lambda rows: _distance_batches(rows, words), "a bigint, b bigint, distance double"))
         return measure
 
