@@ -23,14 +23,15 @@ TIE_DECIMALS = 12
 
 
 def predict(pairs: DataFrame, user_factors: DataFrame, item_factors: DataFrame,
-            rank: int = RANK) -> DataFrame:
+            rank: int = RANK, how: str = "inner") -> DataFrame:
     """``pairs`` (with ``user_id, item_id``) plus a ``prediction`` column.
 
-    Pairs whose user or item has no factor row are dropped (inner joins).
+    Pairs whose user or item has no factor row are dropped, or get a null prediction with
+    ``how="left"``. Factor ids are unique, so every row is scored once where it is joined.
     """
     u = user_factors.select("user_id", F.col("features").alias("_uf"))
     i = item_factors.select("item_id", F.col("features").alias("_if"))
-    return (pairs.join(u, "user_id").join(i, "item_id")
+    return (pairs.join(u, "user_id", how).join(i, "item_id", how)
             .withColumn("prediction", dot("_uf", "_if", rank)).drop("_uf", "_if"))
 
 

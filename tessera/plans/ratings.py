@@ -142,12 +142,12 @@ def factor_lookup(spark: SparkSession, tables_dir: str, side: str = "user",
     return found.select(F.lit(side).alias("side"), "id", "features")
 
 
-def approx_distinct_raters(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_raters(spark: SparkSession, tables_dir: str, sketch_bits: int = 14) -> DataFrame:
     """Per movie: exact distinct valid events and an estimate of its distinct raters."""
     t = Tables(spark, tables_dir)
     valid = t.ratings.select(*EVENT_COLUMNS).filter(is_valid())
     n_events = valid.distinct().groupBy("item_id").agg(F.count(F.lit(1)).alias("n_events"))
-    est = approx_distinct_per_key(valid, "item_id", "user_id", rsd=rsd)
+    est = approx_distinct_per_key(valid, "item_id", "user_id", sketch_bits)
     return n_events.join(est, "item_id").select("item_id", "n_events",
                                                 F.col("approx_distinct").alias("approx_users"))
 

@@ -7,13 +7,15 @@ use the valid, de-duplicated rating events as the relevant items.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import metrics, recommend
 from tessera.operators.approx import approx_similar
-from tessera.operators.joins import join_keyed
 from tessera.plans.common import Tables
+from tessera.session import checkpoint_root
 from tessera.sources.catalogue import current_titles
 from tessera.sources.ratings import valid_events
 
@@ -25,26 +27,40 @@ def _events(t: Tables) -> DataFrame:
     return valid_events(t.ratings)
 
 
-def predict_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Prediction for each distinct (user, movie) pair of the valid events that the model covers."""
+def _chosen_users(t: Tables, users: Iterable[int] | DataFrame | None) -> DataFrame:
+    """The factor rows of the chosen users, or of every user."""
+    if users is None:
+        return t.user_factors
+    if not isinstance(users, DataFrame):
+        users = t.user_factors.sparkSession.createDataFrame([(int(u),) for u in users], "user_id long")
+    return t.user_factors.join(users.select("user_id"), "user_id", "left_semi")
+
+
+def _top_once(t: Tables, users: DataFrame, n: int) -> DataFrame:
+    """The ``n`` best movies per user, stored, so that reports read them without scoring again."""
+    checkpoint_root(users.sparkSession)
+    return recommend.top_n(users, t.movie_factors, n).checkpoint()
+
+
+def predict_ratings(spark: SparkSession, tables_dir: str, pairs: DataFrame | None = None) -> DataFrame:
+    """Prediction for each distinct (user, movie) pair that the model covers.
+
+    ``pairs`` holds ``user_id, item_id``; by default they are those of the valid events.
+    """
     t = Tables(spark, tables_dir)
-    pairs = _events(t).select("user_id", "item_id").distinct()
+    pairs = (_events(t) if pairs is None else pairs).select("user_id", "item_id").distinct()
     return recommend.predict(pairs, t.user_factors, t.movie_factors) \
         .select("user_id", "item_id", "prediction")
 
 
 def _scored_events(t: Tables) -> DataFrame:
-    ev = _events(t)
-    pairs = ev.select("user_id", "item_id").distinct()
-    pred = recommend.predict(pairs, t.user_factors, t.movie_factors)
-    return join_keyed(ev, pred, ["user_id", "item_id"], "left")
+    return recommend.predict(_events(t), t.user_factors, t.movie_factors, how="left")
 
 
 def rating_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each valid event the model covers, with its prediction and residual.
 
-    Predictions are made once per distinct pair and joined back, so a pair rated k times
-    yields k rows.
+    Events are scored where they meet the factors, so a pair rated k times yields k rows.
     """
     scored = _scored_events(Tables(spark, tables_dir)).filter(F.col("prediction").isNotNull())
     return scored.select("user_id", "item_id", "rated_at", "received_at", "rating", "prediction",
@@ -68,10 +84,14 @@ def score_user_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recommend.score_all(t.user_factors, t.movie_factors)
 
 
-def recommend_top_n(spark: SparkSession, tables_dir: str, n: int = K) -> DataFrame:
-    """The ``n`` highest-scoring movies for every user (already rated movies included)."""
+def recommend_top_n(spark: SparkSession, tables_dir: str, n: int = K,
+                    users: Iterable[int] | DataFrame | None = None) -> DataFrame:
+    """The ``n`` highest-scoring movies for the chosen users (default: every user).
+
+    Movies that a user has already rated are included.
+    """
     t = Tables(spark, tables_dir)
-    return recommend.top_n(t.user_factors, t.movie_factors, n)
+    return recommend.top_n(_chosen_users(t, users), t.movie_factors, n)
 
 
 def rank_all_items(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,21 +103,21 @@ def rank_all_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recommendation_hits(spark: SparkSession, tables_dir: str, k: int = K) -> DataFrame:
     """Each user's top-k list with a hit flag and the running hit count."""
     t = Tables(spark, tables_dir)
-    recs = recommend.top_n(t.user_factors, t.movie_factors, k)
+    recs = _top_once(t, t.user_factors, k)
     return metrics.hits(recs, _events(t)).select("user_id", "rank", "item_id", "hit", "hits_so_far")
 
 
 def average_precision_at_k(spark: SparkSession, tables_dir: str, k: int = K) -> DataFrame:
     """AP@k of every user of the model (1.0 for a user without events)."""
     t = Tables(spark, tables_dir)
-    recs = recommend.top_n(t.user_factors, t.movie_factors, k)
+    recs = _top_once(t, t.user_factors, k)
     return metrics.average_precision(recs, _events(t), t.user_factors, k, empty_value=1.0)
 
 
 def map_at_k(spark: SparkSession, tables_dir: str, k: int = K) -> DataFrame:
     """MAP@k over all users of the model; users without events count as 0."""
     t = Tables(spark, tables_dir)
-    recs = recommend.top_n(t.user_factors, t.movie_factors, k)
+    recs = _top_once(t, t.user_factors, k)
     return metrics.mean_average_precision(recs, _events(t), t.user_factors, k) \
         .select("k", "map", "n_users")
 
@@ -109,20 +129,21 @@ def map_at_10_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     ranking keeps them and discards the rest inside each block.
     """
     t = Tables(spark, tables_dir)
-    recs = recommend.top_n(t.user_factors, t.movie_factors, K)
+    recs = _top_once(t, t.user_factors, K)
     m = metrics.mean_average_precision(recs, _events(t), t.user_factors, K)
     return m.select(F.col("map").alias("map_at_10"), "n_users", "n_users_with_events")
 
 
-def user_report_job(spark: SparkSession, tables_dir: str, n: int = K) -> DataFrame:
-    """Per user: titled top-n recommendations, titled top-n rated events, and AP@n."""
+def user_report_job(spark: SparkSession, tables_dir: str, n: int = K,
+                    users: Iterable[int] | DataFrame | None = None) -> DataFrame:
+    """Titled top-n recommendations, titled top-n rated events and AP@n of the chosen users (default: all)."""
     t = Tables(spark, tables_dir)
     ev = _events(t)
-    users = t.user_factors.select("user_id")
-    recs = recommend.top_n(t.user_factors, t.movie_factors, n)
+    chosen = _chosen_users(t, users)
+    recs = _top_once(t, chosen, n)
+    users = chosen.select("user_id")
     ap = metrics.average_precision(recs, ev, users, n, empty_value=1.0) \
         .select("user_id", F.col("ap").alias("ap_at_10"))
-    from pyspark.sql import Window
     w = Window.partitionBy("user_id").orderBy(F.desc("rating"), F.desc("rated_at"),
                                               F.desc("received_at"), F.asc("item_id"))
     rated = (ev.join(users, "user_id", "left_semi")

@@ -258,6 +258,21 @@ def test_approx_distinct_raters_error_bounds(spark):
     assert all(approx[i] == n for i, n in exact.items() if n < 100)
 
 
+def test_chosen_users_and_pairs(spark):
+    tables = data_dir("sf0.001")
+    everyone = [tuple(r) for r in recommend.recommend_top_n(spark, tables).collect()]
+    chosen = sorted({row[0] for row in everyone})[:2]
+    some = recommend.recommend_top_n(spark, tables, users=[*chosen, chosen[0], -5]).collect()
+    assert sorted(map(tuple, some)) == sorted(row for row in everyone if row[0] in chosen)
+    report = recommend.user_report_job(spark, tables, users=chosen).collect()
+    whole = recommend.user_report_job(spark, tables).where(F.col("user_id").isin(chosen)).collect()
+    assert report and sorted(map(str, report)) == sorted(map(str, whole))
+    wanted = [(row[0], row[2]) for row in everyone[:3]]
+    pairs = spark.createDataFrame([*wanted, wanted[0], (-5, wanted[0][1])], "user_id long, item_id long")
+    got = {(r.user_id, r.item_id): r.prediction for r in recommend.predict_ratings(spark, tables, pairs).collect()}
+    assert got == pytest.approx({(row[0], row[2]): row[3] for row in everyone[:3]})
+
+
 def test_approx_similar_items_recall(spark):
     tables = data_dir("sf0.01")
     exact = recommend.similar_items_all(spark, tables).collect()
