@@ -5,7 +5,9 @@ repeated passages). Documents that fail two plain rules go first. For the rest,
 and source gets a robust centre and covariance by the minimum-covariance-determinant method:
 from the three quarters of documents nearest the current centre, the centre and covariance are
 computed again, several times over. A document is rejected when its squared Mahalanobis distance
-exceeds the cutoff. Groups too small for an estimate use that of all documents.
+exceeds the cutoff. The covariance is widened by the noise of the document's own counts, so one
+symbol or repeated phrase in a short text says little and a steady share in a long text says much.
+Groups too small for an estimate use that of all documents.
 
 Only DataFrame expressions are used. Each step aggregates one narrow table of statistics with
 partial sums, so a group may hold any share of the rows.
@@ -16,8 +18,6 @@ their own; repeated rows are judged alike. Extra columns are ignored.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,9 +31,7 @@ COVERAGE = 0.75
 STEPS = 4
 MIN_GROUP = 100
 EVERYONE = ""
-#: Smallest variance assumed for each dimension, so that a statistic that is nearly always zero
-#: does not turn every document that has some of it into an outlier.
-DIMENSIONS = {"word_length": 0.01, "length": 0.5, "symbols": 0.6, "repeats": 0.5}
+DIMENSIONS = ("word_length", "length", "symbols", "repeats")
 #: Median and rejection limit of squared distances of four normal dimensions (one in a million).
 CHI2_MEDIAN, CHI2_CUTOFF = 3.357, 33.4
 
@@ -78,34 +76,42 @@ def _vector() -> dict[str, Column]:
             "symbols": F.log1p(100 * F.col("n_symbols") / words), "repeats": F.log1p(100 * F.col("n_repeat_words") / words)}
 
 
-def _distance(dims: list[str]) -> Column:
-    """Squared Mahalanobis distance to the row's ``mean_*``, by the ``white_*_*`` of :func:`_whitened`."""
-    parts = [reduce(lambda a, b: a + b, [F.col(f"white_{a}_{b}") * (F.col(b) - F.col(f"mean_{b}")) for b in dims[:i + 1]])
-             for i, a in enumerate(dims)]
-    return reduce(lambda a, b: a + b, [z * z for z in parts])
+def _noise() -> dict[str, Column]:
+    """Sampling variance of each value of :func:`_vector`, taking counts as Poisson.
+
+    One event is added to counts that may be zero. Repeated words come in passages of a window or more.
+    """
+    words = F.greatest(F.col("n_words"), F.lit(1))
+    share = lambda count, unit: unit * (count + unit) * F.pow(100 / (words + 100 * count), 2)
+    return {"word_length": 1 / (F.col("word_chars") + 1), "length": 1 / words,
+            "symbols": share(F.col("n_symbols"), 1), "repeats": share(F.col("n_repeat_words"), WINDOW_WORDS)}
+
 
+def _distance() -> Column:
+    """Squared Mahalanobis distance to the row's ``mean_*``, by its ``cov_*_*`` widened by ``noise_*``.
 
-def _whitened(centre: DataFrame, dims: list[str]) -> DataFrame:
-    """Replace each covariance by the inverse of its Cholesky factor, once for a whole group."""
-    total = lambda terms: reduce(lambda a, b: a + b, terms, F.lit(0.0))
-    for i, a in enumerate(dims):
-        for j, b in enumerate(dims[:i + 1]):
-            left = F.col(f"cov_{b}_{a}") - total(F.col(f"low_{a}_{c}") * F.col(f"low_{b}_{c}") for c in dims[:j])
-            value = F.sqrt(F.greatest(left, F.lit(1e-9))) if i == j else left / F.col(f"low_{b}_{b}")
-            centre = centre.withColumn(f"low_{a}_{b}", value)
-    for i, a in enumerate(dims):
-        for j, b in enumerate(dims[:i + 1]):
-            value = F.lit(1.0) if i == j else -total(F.col(f"low_{a}_{c}") * F.col(f"white_{c}_{b}") for c in dims[j:i])
-            centre = centre.withColumn(f"white_{a}_{b}", value / F.col(f"low_{a}_{a}"))
-    return centre.drop(*[c for c in centre.columns if c.startswith(("low_", "cov_"))])
+    One dimension after the other is eliminated from the covariances and the deviations that are left.
+    """
+    pairs = [(a, b) for i, a in enumerate(DIMENSIONS) for b in DIMENSIONS[i:]]
+    state = F.struct(
+        F.lit(0.0).alias("sum"), *[(F.col(d) - F.col(f"mean_{d}")).alias(d) for d in DIMENSIONS],
+        *[(F.col(f"cov_{a}_{b}") + (F.col(f"noise_{a}") if a == b else 0.0)).alias(f"{a}_{b}") for a, b in pairs])
+
+    def without(d: str, left: tuple[str, ...]):
+        return lambda s: F.struct(
+            (s["sum"] + s[d] * s[d] / s[f"{d}_{d}"]).alias("sum"),
+            *[(s[a] - s[d] * s[f"{d}_{a}"] / s[f"{d}_{d}"]).alias(a) for a in left],
+            *[(s[f"{a}_{b}"] - s[f"{d}_{a}"] * s[f"{d}_{b}"] / s[f"{d}_{d}"]).alias(f"{a}_{b}") for a, b in pairs if a in left])
+    for i, d in enumerate(DIMENSIONS):
+        state = let(state, without(d, DIMENSIONS[i + 1:]))
+    return state["sum"]
 
 
 def _moments(rows: DataFrame, by: list[str]) -> DataFrame:
     dims = list(DIMENSIONS)
     pairs = [(a, b) for i, a in enumerate(dims) for b in dims[i:]]
-    return _whitened(rows.groupBy(*by).agg(
-        *[F.avg(d).alias(f"mean_{d}") for d in dims],
-        *[(F.covar_pop(a, b) + (DIMENSIONS[a] if a == b else 0.0)).alias(f"cov_{a}_{b}") for a, b in pairs]), dims)
+    return rows.groupBy(*by).agg(
+        *[F.avg(d).alias(f"mean_{d}") for d in dims], *[F.covar_pop(a, b).alias(f"cov_{a}_{b}") for a, b in pairs])
 
 
 def _first_centre(rows: DataFrame, by: list[str]) -> DataFrame:
@@ -113,17 +119,15 @@ def _first_centre(rows: DataFrame, by: list[str]) -> DataFrame:
     dims = list(DIMENSIONS)
     quartiles = rows.groupBy(*by).agg(*[
         F.percentile_approx(d, [0.25, 0.5, 0.75]).alias(f"q_{d}") for d in dims])
-    spread = lambda d: F.pow((F.col(f"q_{d}")[2] - F.col(f"q_{d}")[0]) / 1.349, 2) + DIMENSIONS[d]
-    return _whitened(quartiles.select(*by, *[F.col(f"q_{d}")[1].alias(f"mean_{d}") for d in dims], *[
-        (spread(a) if a == b else F.lit(0.0)).alias(f"cov_{a}_{b}") for i, a in enumerate(dims) for b in dims[i:]]), dims)
+    spread = lambda d: F.pow((F.col(f"q_{d}")[2] - F.col(f"q_{d}")[0]) / 1.349, 2)
+    return quartiles.select(*by, *[F.col(f"q_{d}")[1].alias(f"mean_{d}") for d in dims], *[
+        (spread(a) if a == b else F.lit(0.0)).alias(f"cov_{a}_{b}") for i, a in enumerate(dims) for b in dims[i:]])
 
 
 def robust_scatter(rows: DataFrame, by: list[str], steps: int = STEPS) -> DataFrame:
     """Centre, covariance and distance scale of each group, by repeated concentration."""
-    dims = list(DIMENSIONS)
-
     def distances(centre: DataFrame) -> DataFrame:
-        return rows.join(centre, by).withColumn("d2", _distance(dims))
+        return rows.join(centre, by).withColumn("d2", _distance())
 
     centre = written(_first_centre(rows, by), "scatter")
     for _ in range(steps):
@@ -142,14 +146,15 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     base = docs.select(F.col(id_col).alias("doc_id"), group.alias("grp"), text_statistics(F.col(text_col)).alias("s"))
     counts = base.select("doc_id", "grp", "s.words.*", "s.n_symbols", "s.n_dup_lines")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    counts = written(counts.withColumn("base_failed", failed).select("*", *[v.alias(k) for k, v in _vector().items()]), "text-statistics")
+    counts = written(counts.withColumn("base_failed", failed).select(
+        "*", *[v.alias(k) for k, v in _vector().items()], *[v.alias(f"noise_{k}") for k, v in _noise().items()]), "text-statistics")
     sound = counts.where("not base_failed")
     size = sound.groupBy("grp").agg(F.count("*").alias("rows"))
     own = written(size.select("grp", F.when(F.col("rows") >= min_group, F.col("grp")).otherwise(EVERYONE).alias("model")), "quality-groups")
     modelled = sound.join(own, "grp").withColumn("model", F.explode(F.array_distinct(F.array("model", F.lit(EVERYONE)))))
-    models = robust_scatter(modelled.select("model", *DIMENSIONS), ["model"])
+    models = robust_scatter(modelled.select("model", *DIMENSIONS, *[f"noise_{d}" for d in DIMENSIONS]), ["model"])
     judged = (counts.join(own, "grp", "left").join(models, "model", "left")
-              .withColumn("distance", F.when(~F.col("base_failed"), _distance(list(DIMENSIONS)) / F.col("scale"))))
+              .withColumn("distance", F.when(~F.col("base_failed"), _distance() / F.col("scale"))))
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= CHI2_CUTOFF)).alias("kept"), "distance")

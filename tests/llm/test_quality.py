@@ -41,5 +41,19 @@ def test_outliers_go_and_usual_documents_stay(spark):
     assert not kept & set(range(300, 360)) and len(kept) >= 297
 
 
+def test_one_odd_statistic_is_enough_in_a_long_text(spark):
+    rng = random.Random(5)
+    say = lambda n: ["".join(rng.choices("abcdefgh", k=rng.randint(2, 9))) for _ in range(n)]
+    usual = [" ".join(say(rng.randint(60, 900))) for _ in range(300)]
+    repeating = [" ".join(say(300) + (p := say(50)) + say(100) + p) for _ in range(5)]
+    drawn = [" ".join(w + " |" * (i % 3 == 0) for i, w in enumerate(say(400))) for _ in range(5)]
+    echoing = [" ".join((p := say(9)) + say(200) + p) for _ in range(5)]
+    rows = [(i, t, "en", "s") for i, t in enumerate(usual + repeating + drawn + echoing)]
+    got = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert not any(r.base_failed for r in got)
+    kept = {r.doc_id for r in got if r.kept}
+    assert not kept & set(range(300, 310)) and set(range(310, 315)) <= kept and len(kept) >= 302
+
+
 def test_empty_table(spark):
     assert judge_quality(spark.createDataFrame([], "doc_id long, text string, lang string, source string")).count() == 0
