@@ -1,7 +1,8 @@
 """Pack documents into training sequences next to documents with similar words.
 
 Texts become token ids once. Documents with similar vocabulary are brought into the same shard by
-a min-hash of their ids. Each shard has an inverted index with BM25 weights, whose document
+min-hashes: one that prefers the commonest words and so tells languages apart, then some that
+prefer rare words. Each shard has an inverted index with BM25 weights, whose document
 frequencies come from the whole corpus. A seed document opens a sequence; the index returns its
 nearest unused neighbours, and they fill the window in order of score. The document that no
 longer fits is cut, and its rest opens the next sequence, so only the last sequence of a shard
@@ -37,6 +38,8 @@ SHARD_TOKENS = 2_000_000
 QUERY_TERMS = 16
 NEIGHBOURS = 8
 K1, B = 1.2, 0.75
+#: For each min-hash by which documents are sorted, the power of a term's frequency that delays it.
+DELAYS = (-2.0, 1.0, 1.0, 1.0)
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = True
@@ -110,19 +113,17 @@ def _token_batches(batches: Iterator[pa.RecordBatch], tokenizer_file: str) -> It
             ids, first = encoder.encode(data, offsets)
             ids = np.insert(ids, first[1:], END_ID)
             first = first + np.arange(len(first))
-            alike = (np.minimum.reduceat(mix(ids.astype(np.uint64) + np.uint64(1)), first[:-1]) >> np.uint64(1)).astype(np.int64)
             packed = pa.LargeBinaryArray.from_buffers(pa.large_binary(), end - row, [None, pa.py_buffer(first * 2), pa.py_buffer(ids.astype("<u2"))])
-            yield pa.record_batch([batch.column(0).slice(row, end - row), pa.array(alike), packed.cast(pa.binary())],
-                                  ["doc_id", "alike", "ids"])
+            yield pa.record_batch([batch.column(0).slice(row, end - row), packed.cast(pa.binary())], ["doc_id", "ids"])
 
 
 def tokenize_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id``, a min-hash ``alike`` and the ``ids`` as little-endian 16-bit numbers, end token included."""
+    """``doc_id`` and the ``ids`` as little-endian 16-bit numbers, end token included."""
     if Tokenizer.from_file(tokenizer_file).get_vocab_size() > 1 << 16:
         raise ValueError("token ids must fit 16 bits")
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(lambda rows: _token_batches(rows, tokenizer_file), f"doc_id {kind}, alike bigint, ids binary")
+    return docs.mapInArrow(lambda rows: _token_batches(rows, tokenizer_file), f"doc_id {kind}, ids binary")
 
 
 def _ids_of(batch: pa.RecordBatch, column: int) -> tuple[np.ndarray, np.ndarray]:
@@ -141,6 +142,28 @@ def _frequency_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     yield pa.record_batch([pa.array(terms), pa.array(total[terms])], ["term", "docs"])
 
 
+def term_orders(frequency: np.ndarray) -> np.ndarray:
+    """A random order of all terms for each of ``DELAYS``; the first term of a document is its min-hash.
+
+    Terms of a single document connect nothing and come last.
+    """
+    draws = mix(np.arange(1, len(DELAYS) * len(frequency) + 1, dtype=np.uint64)).reshape(len(DELAYS), -1)
+    waits = -np.log((draws >> np.uint64(11)).astype(float) / 2 ** 53 + 2 ** -54)
+    return np.where(frequency > 1, waits * np.maximum(frequency, 1.0) ** np.array(DELAYS)[:, None], np.inf)
+
+
+def min_hashes(ids: np.ndarray, first: np.ndarray, orders: np.ndarray) -> np.ndarray:
+    """One row of min-hashes for each order; every document has an id."""
+    return np.stack([np.minimum.reduceat(order[ids], first[:-1]) for order in orders])
+
+
+def _hashed_batches(batches: Iterator[pa.RecordBatch], orders: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if batch.num_rows:
+            hashes = min_hashes(*_ids_of(batch, 1), orders)
+            yield pa.record_batch([*batch.columns, *map(pa.array, hashes)], ["doc_id", "ids", *[f"alike_{i}" for i in range(len(DELAYS))]])
+
+
 class LexicalIndex:
     """An inverted index over one shard, with BM25 weights stored in the postings."""
 
@@ -235,7 +258,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, sequence: int = SEQUENC
     frequency[table["term"].to_numpy()] = table["docs"].to_numpy()
     rarity, mean_length = np.log1p((rows - frequency + 0.5) / (frequency + 0.5)), (total or 1) / max(rows, 1)
     kind = tokens.schema["doc_id"].dataType.simpleString()
-    return (tokens.repartitionByRange("alike", "doc_id").select("doc_id", "ids").mapInArrow(
+    orders, alike = term_orders(frequency), [f"alike_{i}" for i in range(len(DELAYS))]
+    hashed = tokens.mapInArrow(lambda parts: _hashed_batches(parts, orders), f"doc_id {kind}, ids binary, {', '.join(f'{c} double' for c in alike)}")
+    return (hashed.repartitionByRange(*alike, "doc_id").sortWithinPartitions(*alike, "doc_id").select("doc_id", "ids").mapInArrow(
         lambda parts: _pack_batches(parts, rarity, mean_length, sequence, shard_tokens),
         f"doc_id {kind}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"))
 

@@ -56,5 +56,17 @@ def test_neighbours_share_words():
     assert [r[0] for r in rows] == [0, 2, 1, 3]
 
 
+def test_shards_hold_similar_documents(spark):
+    rng = random.Random(9)
+    common = "the of and to in is that for it as was with be by on not he his but at".split()
+    subjects = ["river boat harbour sail anchor", "bread oven flour yeast baker", "violin opera chorus piano melody", "goal striker referee stadium league",
+                "planet comet orbit telescope galaxy", "judge verdict lawyer trial jury", "horse saddle stable gallop rider", "virus vaccine clinic fever nurse"]
+    docs = [(i, " ".join(rng.sample(common * 2 + subjects[i * 5 % 8].split(), 45))) for i in range(320)]
+    got = packing.pack_documents(spark.createDataFrame(docs, "doc_id long, text string").repartition(4), packing.default_tokenizer(), sequence=256, shard_tokens=1000)
+    order = [r.doc_id for r in got.where("start = 0").orderBy("sequence_id", "offset").collect()]
+    assert sorted(order) == list(range(320))
+    assert sum(a * 5 % 8 == b * 5 % 8 for a, b in zip(order, order[1:])) > 220
+
+
 def test_empty_table(spark):
     assert packing.pack_documents(spark.createDataFrame([], "doc_id long, text string"), packing.default_tokenizer()).count() == 0
