@@ -40,6 +40,8 @@ from tessera.session import checkpoint_root
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 METRICS = ("dot", "sqdist")
+# Scores that a full ranking sorts at once; each takes about 60 bytes on the way.
+RANKED_CELLS = 1 << 21
 
 
 def _vector_matrix(vectors: pa.Array, dim: int) -> np.ndarray:
@@ -248,10 +250,18 @@ def top_k_pairs(left: DataFrame, right: DataFrame, *, left_keys: Sequence[str],
     kc_name = f"l__{k_col}" if k_col else None
     ex_names = (f"l__{exclude[0]}", f"r__{exclude[1]}") if exclude else None
 
+    def slices(batch: pa.RecordBatch) -> Iterator[tuple[int, int, int]]:
+        """Block pairs, cut into slices of left rows where every right row is ranked."""
+        for i in range(batch.num_rows):
+            rows, columns = (len(_column_values(batch, name, i)) for name in ("l___vec", "r___vec"))
+            step = max(1, RANKED_CELLS // max(columns, 1)) if k is None else max(rows, 1)
+            yield from ((i, start, min(step, rows - start)) for start in range(0, rows, step))
+
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(batch.num_rows):
-                lm = _vector_matrix(_column_values(batch, "l___vec", i), dim)
+            for i, start, size in slices(batch):
+                left_column = lambda name: _column_values(batch, name, i).slice(start, size)
+                lm = _vector_matrix(left_column("l___vec"), dim)
                 rm = _vector_matrix(_column_values(batch, "r___vec", i), dim)
                 ls, rs = (_pool(lm, *pool), _pool(rm, *pool)) if pool else (lm, rm)
                 with np.errstate(invalid="ignore", over="ignore"):
@@ -264,7 +274,7 @@ def top_k_pairs(left: DataFrame, right: DataFrame, *, left_keys: Sequence[str],
                         key = np.round(score, decimals) + 0.0
                 key = np.where(np.isnan(key), np.inf, key)
                 if ex_names:
-                    lx = _column_values(batch, ex_names[0], i).to_numpy(zero_copy_only=False)
+                    lx = left_column(ex_names[0]).to_numpy(zero_copy_only=False)
                     rx = _column_values(batch, ex_names[1], i).to_numpy(zero_copy_only=False)
                     if lx.dtype == object or rx.dtype == object:
                         _, codes = np.unique(np.concatenate([lx.astype(str), rx.astype(str)]),
@@ -273,7 +283,7 @@ def top_k_pairs(left: DataFrame, right: DataFrame, *, left_keys: Sequence[str],
                     key[lx[:, None] == rx[None, :]] = np.nan
                 k_rows = None
                 if kc_name:
-                    k_rows = _column_values(batch, kc_name, i).to_numpy(zero_copy_only=False)
+                    k_rows = left_column(kc_name).to_numpy(zero_copy_only=False)
                     k_rows = np.nan_to_num(k_rows.astype(np.float64), nan=0).astype(np.int64)
                 if screening:
                     rows, cols, _ = _rank_block(key, None, shortlist)
@@ -289,7 +299,7 @@ def top_k_pairs(left: DataFrame, right: DataFrame, *, left_keys: Sequence[str],
                     continue
                 arrays = []
                 for nm in lk_names:
-                    arrays.append(_column_values(batch, nm, i).take(pa.array(rows)))
+                    arrays.append(left_column(nm).take(pa.array(rows)))
                 for nm in rk_names:
                     arrays.append(_column_values(batch, nm, i).take(pa.array(cols)))
                 arrays.append(pa.array(s, type=pa.float64(), mask=np.isnan(s)))

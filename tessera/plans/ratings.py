@@ -123,7 +123,7 @@ def factor_shapes(spark: SparkSession, tables_dir: str, rank: int = RANK) -> Dat
 
 def factor_lookup(spark: SparkSession, tables_dir: str, side: str = "user",
                   ids: Iterable[int] | DataFrame | None = None) -> DataFrame:
-    """Factor vectors of the requested ids (default: every id that occurs in the ratings)."""
+    """Factor vectors of the requested ids (default: every id of the model)."""
     t = Tables(spark, tables_dir)
     if side == "user":
         factors, id_col = t.user_factors, "user_id"
@@ -131,14 +131,14 @@ def factor_lookup(spark: SparkSession, tables_dir: str, side: str = "user",
         factors, id_col = t.movie_factors, "item_id"
     else:
         raise ValueError("side must be 'user' or 'movie'")
+    factors = factors.select(F.col(id_col).alias("id"), "features")
     if ids is None:
-        wanted = t.ratings.select(F.col(id_col).alias("id"))
-    elif isinstance(ids, DataFrame):
+        return factors.select(F.lit(side).alias("side"), "id", "features")
+    if isinstance(ids, DataFrame):
         wanted = ids.select(F.col(ids.columns[0]).alias("id"))
     else:
         wanted = spark.createDataFrame([(int(i),) for i in ids], "id long")
-    found = factors.select(F.col(id_col).alias("id"), "features").join(
-        wanted.filter(F.col("id").isNotNull()), "id", "left_semi")
+    found = factors.join(wanted.filter(F.col("id").isNotNull()), "id", "left_semi")
     return found.select(F.lit(side).alias("side"), "id", "features")
 
 
@@ -224,5 +224,4 @@ FROM movie_factors
 
 FACTOR_LOOKUP_SQL = """
 SELECT 'user' AS side, user_id AS id, features FROM user_factors
-WHERE user_id IN (SELECT user_id FROM ratings)
 """

@@ -123,13 +123,10 @@ def map_at_k(spark: SparkSession, tables_dir: str, k: int = K) -> DataFrame:
 
 
 def map_at_10_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """MAP@10 of the model's per-user rankings of every movie against the rated movies.
-
-    Every movie is scored for every user; only the ten best per user can affect AP@10, so the
-    ranking keeps them and discards the rest inside each block.
-    """
+    """MAP@10 of the model's full per-user rankings of every movie against the rated movies."""
     t = Tables(spark, tables_dir)
-    recs = _top_once(t, t.user_factors, K)
+    checkpoint_root(spark)
+    recs = recommend.rank_all(t.user_factors, t.movie_factors).where(F.col("rank") <= K).checkpoint()
     m = metrics.mean_average_precision(recs, _events(t), t.user_factors, K)
     return m.select(F.col("map").alias("map_at_10"), "n_users", "n_users_with_events")
 
