@@ -10,13 +10,13 @@
   ``source_file, line_no, text``; the class is the sub-folder name.
 * :func:`read_bitmap_files`   -- the files lying directly in one folder as ``path, content``.
 
-Line-numbered readers read each file whole (``wholetext``) so that line numbers and
-carriage returns survive exactly; they suit the many-small-files layout these formats use.
+Line-numbered readers read line by line, so Spark can cut a large file into blocks. Lines are
+counted within each block and numbered from the lines of the file's earlier blocks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,10 +26,6 @@ RATING_LINE_SCHEMA = T.StructType([
     T.StructField("rating", T.DoubleType()),
     T.StructField("timestamp", T.LongType()),
 ])
-CATALOGUE_LINE_SCHEMA = T.StructType([
-    T.StructField("item_id", T.LongType()),
-    T.StructField("title", T.StringType()),
-])
 
 
 def read_rating_lines(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
@@ -44,25 +40,40 @@ def read_rating_lines(spark: SparkSession, path: str, strict: bool = True) -> Da
 
 
 def read_catalogue_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
-    """``item_id, title`` from pipe-separated catalogue files; later fields are ignored."""
-    return (spark.read.option("sep", "|").option("quote", "").option("header", "false")
-            .option("encoding", encoding).option("mode", "PERMISSIVE")
-            .schema(CATALOGUE_LINE_SCHEMA).csv(path))
+    """``item_id, title`` from pipe-separated catalogue files; later fields are ignored.
+
+    An empty title stays empty, a line without a title field has none, and an id that is no whole
+    number fails the read. Blank lines are skipped.
+    """
+    lines = spark.read.option("sep", "\x01").option("quote", "").option("encoding", encoding).schema("line string").csv(path)
+    fields = F.split("line", r"\|", 3)
+    number = F.expr("try_cast(fields[0] AS BIGINT)")
+    item_id = F.when(number.isNotNull(), number).otherwise(
+        F.raise_error(F.concat(F.lit("no catalogue line with a whole number first: "), F.col("line"))).cast("bigint"))
+    return (lines.where(F.trim("line") != "").withColumn("fields", fields)
+            .select(item_id.alias("item_id"), F.get("fields", F.lit(1)).alias("title")))
+
+
+def _numbered(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
+    """``path, line_no, line`` of all text files in ``folder``; lines end at a newline alone."""
+    lines = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", str(recursive).lower()).text(folder)
+             .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"),
+                     F.monotonically_increasing_id().alias("row"), F.col("value").alias("line")))
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (lines.groupBy("path", "block").agg(F.min("row").alias("first"), F.count("*").alias("n"))
+              .select("path", "block", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("ahead")))
+    return lines.join(blocks, ["path", "block"]).select(
+        "path", (F.col("row") - F.col("first") + F.col("ahead") + 1).alias("line_no"), "line")
 
 
-def _numbered(whole: DataFrame, path_col: str) -> DataFrame:
-    pieces = F.split(F.col("value"), "\n", -1)
-    # A final newline ends the last line; it does not start an empty one.
-    lines = F.when(F.element_at(pieces, -1) == "", F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
-    return whole.select(path_col, F.posexplode(lines).alias("pos", "line")) \
-        .select(path_col, (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+def _decoded(path):
+    """Part of a file's address as it is named; a plus sign is no blank there."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name, line_no, line`` for every line of the text files directly in ``folder``."""
-    whole = spark.read.text(folder, wholetext=True).select(
-        F.col("_metadata.file_name").alias("file_name"), "value")
-    return _numbered(whole, "file_name")
+    return _numbered(spark, folder).select(_decoded(F.element_at(F.split("path", "/"), -1)).alias("file_name"), "line_no", "line")
 
 
 def read_class_corpus(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,11 +84,8 @@ def read_class_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """
     root = folder.rstrip("/")
     base = root.rsplit("/", 1)[-1]
-    whole = spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True).select(
-        F.col("_metadata.file_path").alias("_path"), "value")
-    rel = F.concat(F.lit(base + "/"), F.regexp_extract("_path", r"([^/]+/[^/]+)$", 1))
-    return _numbered(whole.withColumn("source_file", rel), "source_file") \
-        .withColumnRenamed("line", "text")
+    rel = F.concat(F.lit(base + "/"), _decoded(F.regexp_extract("path", r"([^/]+/[^/]+)$", 1)))
+    return _numbered(spark, root, recursive=True).select(rel.alias("source_file"), "line_no", F.col("line").alias("text"))
 
 
 def read_bitmap_files(spark: SparkSession, folder: str, prefix: str | None = None) -> DataFrame:
