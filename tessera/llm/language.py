@@ -193,9 +193,13 @@ def train_languages(labelled: DataFrame, model_file: str, id_col: str = "doc_id"
     """Learn from at most ``docs_per_language`` documents of each language, chosen by a hash of their id."""
     pieces = Pieces.load(model_file)
     docs = labelled.select(F.xxhash64(F.col(id_col)).alias("pick"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
+    # Few documents of a large language can be among the first by hash, so only those are ranked.
+    sizes = docs.groupBy("lang").agg(F.count("*").alias("n"))
+    share = F.col("pick") / 2.0 ** 64 + 0.5
+    early = docs.select("lang", "pick").join(F.broadcast(sizes), "lang").where(share * F.col("n") <= 2 * docs_per_language + 100)
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("pick"))
-    chosen = docs.select("lang", "pick").withColumn("rank", rank).where(F.col("rank") <= docs_per_language).drop("rank").distinct()
-    sample = docs.join(chosen, ["lang", "pick"], "left_semi").select("lang", "text")
+    chosen = written(early.withColumn("rank", rank).where(F.col("rank") <= docs_per_language).select("lang", "pick").distinct(), "language-picks")
+    sample = written(docs.join(F.broadcast(chosen), ["lang", "pick"], "left_semi").select("lang", "text"), "language-sample")
     languages = sorted(r.lang for r in chosen.select("lang").distinct().collect())
     chances = pieces.prior()
     for _ in range(rounds if languages else 0):
