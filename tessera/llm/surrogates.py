@@ -49,32 +49,39 @@ def _after(label: str) -> str:
 
 
 def _first_name(title: str) -> str:
-    return rf"(?=\p{{Lu}})(?<=\b{title}\s){NAME}(?={GAP}{WORD})"
+    return rf"(?=\p{{Lu}})(?<=\s)(?<=\b{title}\s){NAME}(?={GAP}{WORD})"
 
 
 #: One group for each kind, each with a cheap test before any long look back. A first name stands
 #: between a title and another name. A value after a word like "token" needs a digit or 12 characters.
 KINDS = {
     "email": r"(?<![\w.+-])[\w.+-]{1,64}@[\w-]{1,63}(?:\.[\w-]{1,63})*\.\p{L}{2,24}\b",
-    "secret": rf"\bAKIA[0-9A-Z]{{16}}\b|(?<=[=:][\s\"']{{0,3}})(?:{_after(PASSWORD)}|{_after(TOKEN)}(?=[^\s\"']{{0,199}}\d|[^\s\"']{{12}}))"
+    "secret": rf"(?=AKIA)\bAKIA[0-9A-Z]{{16}}\b|(?<=[=:\s\"'])(?<=[=:][\s\"']{{0,3}})(?:{_after(PASSWORD)}|{_after(TOKEN)}(?=[^\s\"']{{0,199}}\d|[^\s\"']{{12}}))"
               r"[^\s\"'<>,;=:][^\s\"'<>,;]{2,198}[^\s\"'<>,;.]",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "ip6": rf"(?<![\w:.])(?={HEX}:)(?=[A-Fa-f:]{{0,39}}\d)(?:(?:{HEX}:){{7}}{HEX}|(?:{HEX}:){{1,6}}(?::{HEX}){{1,6}})(?![\w:])",
-    "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+    "iban": r"(?=[A-Z]{2}\d)\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
     "card": r"(?<!\d)[3-6]\d{3}(?:[ -]?\d{4}){3}(?!\d)",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<![\w(])\(?\d{3}\)?[ .-]\d{3}[.-]\d{4}(?!\d)",
     "he": _first_name(HE),
     "she": _first_name(SHE),
     "either": _first_name(BOTH),
-    "family": rf"(?=\p{{Lu}})(?<=\b{TITLE}\s{EARLIER}{EARLIER}){NAME}",
+    "family": rf"(?=\p{{Lu}})(?<=\s)(?<=\b{TITLE}\s{EARLIER}{EARLIER}){NAME}",
 }
 NAMES = ("he", "she", "either", "family")
-#: Every text with an entity has one of these.
-HINT = rf"[0-9@]|AKIA|{TITLE}\s|(?:{PASSWORD}|{TOKEN})[\"']?\s{{0,2}}[=:]"
+#: What every text with an entity of these kinds has, so that most texts skip the long patterns.
+HINTS = {
+    ("email",): "@",
+    ("secret",): rf"AKIA|[=:](?<=(?:{PASSWORD}|{TOKEN})[\"']?\s{{0,2}}[=:])",
+    ("ip",): r"\d\.\d{1,3}\.\d",
+    ("ip6",): r"[0-9A-Fa-f]:[0-9A-Fa-f]{0,4}:",
+    ("iban",): r"[A-Z]{2}\d\d",
+    ("card", "ssn", "phone"): r"\d{3}|\+\d",
+    NAMES: rf"(?=[MHSFDPгдп]){TITLE}\s",
+}
 #: A capitalised word, which may repeat a name found elsewhere in the text.
 MENTION = rf"(?<![\p{{L}}\p{{N}}_]){WORD}"
-PATTERN = "|".join(f"({p})" for p in KINDS.values())
 #: First names for surrogates, by gender and script, and endings for those that must be made up.
 FIRST_NAMES = {
     ("he", False): ["Adam", "Bruno", "Carl", "David", "Emil", "Felix", "Hugo", "Ivan", "Jonas", "Leon", "Marco", "Oscar"],
@@ -159,17 +166,26 @@ def _laid_out(kind: Column, text: Column, new: Column) -> Column:
             .when(kind.isin(*NAMES) & (F.length(text) > 1) & (text == F.upper(text)), F.upper(new)).otherwise(new))
 
 
-def found_entities(text: Column) -> Column:
-    """All entities of a text in order, as (kind, text, entity)."""
-    matches = F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0))
+def _pattern(text: Column) -> Column:
+    """The patterns of all kinds that ``text`` may hold, one group for each kind; null if there are none."""
+    place = {kind: i for i, kinds in enumerate(HINTS) for kind in kinds}
+
+    def chosen(hinted: Column) -> Column:
+        groups = [F.when(hinted[place[kind]], F.lit(f"({pattern})")).otherwise(F.lit("((?!))")) for kind, pattern in KINDS.items()]
+        return F.when(F.array_contains(hinted, True), F.concat_ws("|", *groups))
+    return let(F.array(*[text.rlike(hint) for hint in HINTS.values()]), chosen)
 
-    def with_kinds(found: Column) -> Column:
-        groups = F.array(*[F.regexp_extract_all(text, F.lit(PATTERN), F.lit(i + 1)) for i in range(len(KINDS))])
+
+def found_entities(text: Column) -> Column:
+    """All entities of a text in order, as (kind, text, entity); null if there are none."""
+    def with_kinds(found: Column, pattern: Column) -> Column:
+        groups = F.array(*[F.regexp_extract_all(text, pattern, F.lit(i + 1)) for i in range(len(KINDS))])
         kind = lambda g, i: reduce(lambda rest, n: F.when(F.get(g[n], i) != "", F.lit(list(KINDS)[n])).otherwise(rest),
                                    reversed(range(len(KINDS))), F.lit("secret"))
         named = let(groups, lambda g: F.transform(found, lambda m, i: F.struct(kind(g, i).alias("kind"), m.alias("text"))))
         return F.transform(named, lambda e: F.struct(e["kind"].alias("kind"), e["text"].alias("text"), canonical(e["kind"], e["text"]).alias("entity")))
-    return F.when(text.rlike(HINT), let(matches, lambda found: F.when(F.size(found) > 0, with_kinds(found))))
+    return let(_pattern(text), lambda pattern: let(F.regexp_extract_all(text, pattern, F.lit(0)),
+                                                   lambda found: F.when(F.size(found) > 0, with_kinds(found, pattern))))
 
 
 def _clashes(entities: DataFrame, key: str) -> DataFrame:
@@ -223,7 +239,7 @@ def replace_entities(docs: DataFrame, key: str, id_col: str = "doc_id", text_col
         named = F.array_distinct(F.transform(F.filter(found, lambda e: e["kind"].isin(*NAMES)), lambda e: F.struct(e["kind"].alias("kind"), e["entity"].alias("entity"))))
         names = F.transform(named, lambda e: F.struct(e["entity"].alias("entity"), value(e).alias("new")))
         between = lambda part, known: F.when(F.size(known) > 0, _with_mentions(part, known)).otherwise(part)
-        parts = F.split(F.col(text_col), PATTERN, -1)
+        parts = F.split(F.col(text_col), _pattern(F.col(text_col)), -1)
         return let(names, lambda known: let(parts, lambda p: F.concat_ws("", between(p[0], known), F.transform(
             found, lambda e, i: F.concat(let(value(e), lambda new: _laid_out(e["kind"], e["text"], new)), between(F.get(p, i + 1), known))))))
 
