@@ -159,7 +159,7 @@ def append_windows(spark: SparkSession, source: DataFrame, root: str, time_col:
     committed. A restart resumes after the last committed slice; a group that was being
     written when the job stopped is rewritten in place, so no event is ever stored twice.
     ``prepare`` turns the rows of a group into the rows to store (validation, de-duplication;
-    it must keep the ``w`` column). ``max_commits`` stops early, to model a stop. Returns the
+    it must keep the ``w`` column). ``max_commits`` bounds the groups of one run. Returns the
     number of groups committed by this call.
     """
     step = window_seconds * 1_000_000
@@ -170,7 +170,9 @@ def append_windows(spark: SparkSession, source: DataFrame, root: str, time_col:
     g_start = first
     while g_start < end_micros and (max_commits is None or done < max_commits):
         g_end = min(g_start + windows_per_commit * step, start_micros + -(-(end_micros - start_micros) // step) * step)
-        rows = source.filter((t >= g_start) & (t < g_end)) \
+        # Timestamp literals, unlike a computed number, reach the Parquet scan as a filter.
+        first_time, end_time = (F.timestamp_micros(F.lit(x)) for x in (g_start, g_end))
+        rows = source.filter((F.col(time_col) >= first_time) & (F.col(time_col) < end_time)) \
             .withColumn("w", (F.lit(g_start) + F.floor((t - F.lit(g_start)) / step) * step).cast("long"))
         if prepare is not None:
             rows = prepare(rows)

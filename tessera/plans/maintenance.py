@@ -1,15 +1,14 @@
-"""Table-maintenance jobs: upserts of current ratings and catalogue rows, and a restartable
-incremental append of clean rating events.
+"""Table-maintenance jobs: upserts of current ratings and catalogue rows, and an incremental
+append of clean rating events.
 
-Each job keeps its table in a folder with a commit log (see :mod:`tessera.operators.upsert`)
-and returns the final committed table. The batch order used here is deliberately not the
-arrival order, and one batch is replayed, to exercise order-independence and idempotence.
+Each job keeps its table in the folder ``root`` with a commit log (see
+:mod:`tessera.operators.upsert`) and returns the committed table. Run a job again with the same
+``root`` whenever more rows have arrived: rows merged earlier change nothing, and a run that was
+stopped is continued where its last commit ended.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,35 +20,18 @@ from tessera.sources.ratings import EVENT_COLUMNS, is_valid, valid_events
 DAY_SECONDS = 86_400
 
 
-def _quarter_batches(df: DataFrame, ts_col: str) -> list[DataFrame]:
-    """Split by calendar quarter of ``ts_col`` (UTC), in a scrambled order."""
-    day = F.date_from_unix_date(F.floor(F.unix_micros(ts_col) / (DAY_SECONDS * 1_000_000)).cast("int"))
-    quarter = F.quarter(day)
-    batches = [df.filter(quarter == q) for q in (3, 1, 4, 2)]
-    batches.append(df.filter(F.col(ts_col).isNull()))
-    return batches
-
-
 def ratings_latest_upsert(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Each user's current rating per movie, merged batch by batch (one batch replayed)."""
-    root = root or work_dir(spark, "current_ratings")
+    """Merge all rating events into the table of each user's current rating per movie."""
     events = valid_events(Tables(spark, tables_dir).ratings)
-    batches = _quarter_batches(events, "received_at")
-    out = None
-    for b in batches + [batches[0]]:
-        out = upsert.merge_rating_events(spark, root, b)
-    return out.select("user_id", "item_id", "rating", "rated_at", "received_at", "n_events")
+    current = upsert.merge_rating_events(spark, root or work_dir(spark, "current_ratings"), events)
+    return current.select("user_id", "item_id", "rating", "rated_at", "received_at", "n_events")
 
 
 def movie_catalogue_merge(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Apply the catalogue feed as upserts by movie in scrambled batches (one replayed)."""
-    root = root or work_dir(spark, "catalogue_current")
+    """Apply the catalogue feed as upserts by movie; the latest version of each stays."""
     movies = Tables(spark, tables_dir).movies.select("item_id", "title", "release_date", "url", "updated_at")
-    batches = _quarter_batches(movies, "updated_at")
-    out = None
-    for b in batches + [batches[0]]:
-        out = upsert.merge_latest(spark, root, b, ["item_id"], ["updated_at"])
-    return out.select("item_id", "title", "release_date", "url", "updated_at")
+    current = upsert.merge_latest(spark, root or work_dir(spark, "catalogue_current"), movies, ["item_id"], ["updated_at"])
+    return current.select("item_id", "title", "release_date", "url", "updated_at")
 
 
 def _clean(rows: DataFrame) -> DataFrame:
@@ -58,9 +40,12 @@ def _clean(rows: DataFrame) -> DataFrame:
 
 def ratings_incremental_restart(spark: SparkSession, tables_dir: str, root: str | None = None,
                                 window_seconds: int = DAY_SECONDS, windows_per_commit: int = 32,
-                                stop_after: int | None = 3) -> DataFrame:
-    """Append clean rating events by arrival window; stop after ``stop_after`` commits, restart,
-    and finish. Returns the final clean table."""
+                                most_commits: int | None = None) -> DataFrame:
+    """Append clean rating events by arrival window, from the last committed window on.
+
+    ``most_commits`` bounds the work of one run; the next run goes on from there. A committed
+    window is closed, the input's last one too, so give it days that have ended.
+    """
     root = root or work_dir(spark, "ratings_incremental")
     ratings = Tables(spark, tables_dir).ratings
     bounds = ratings.agg(F.min(F.unix_micros("received_at")).alias("lo"),
@@ -68,12 +53,8 @@ def ratings_incremental_restart(spark: SparkSession, tables_dir: str, root: str
     if bounds["lo"] is None:
         return valid_events(ratings)
     day = window_seconds * 1_000_000
-    start = bounds["lo"] // day * day
-    end = bounds["hi"] + 1
-    upsert.append_windows(spark, ratings, root, "received_at", window_seconds, start, end,
-                          windows_per_commit, max_commits=stop_after, prepare=_clean)
-    upsert.append_windows(spark, ratings, root, "received_at", window_seconds, start, end,
-                          windows_per_commit, prepare=_clean)
+    upsert.append_windows(spark, ratings, root, "received_at", window_seconds, bounds["lo"] // day * day,
+                          bounds["hi"] + 1, windows_per_commit, most_commits, prepare=_clean)
     return upsert.read_windows(spark, root).select(*EVENT_COLUMNS)
 
 

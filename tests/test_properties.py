@@ -479,3 +479,16 @@ def test_training_job_saves_a_loadable_model(spark):
     reloaded = als.factors_by_side(als.load(folder))
     assert sorted(map(tuple, reloaded.collect())) == sorted(map(tuple, factors.collect()))
     assert spark.read.parquet(f"{folder}/metrics").first().training_mse == pytest.approx(factors.training_mse)
+
+
+def test_maintenance_jobs_continue_their_tables(spark):
+    from tessera.plans import maintenance
+    tables = data_dir("sf0.001")
+    rows = lambda df: sorted(map(str, df.collect()))
+    for job in (maintenance.ratings_latest_upsert, maintenance.movie_catalogue_merge):
+        root = os.path.join(_scratch(), job.__name__)
+        assert rows(job(spark, tables, root)) == rows(job(spark, tables, root))
+    root = os.path.join(_scratch(), "continued")
+    part = maintenance.ratings_incremental_restart(spark, tables, root, most_commits=3).count()
+    whole = rows(maintenance.ratings_incremental_restart(spark, tables, root))
+    assert 0 < part < len(whole) and whole == rows(valid_events(ratings.Tables(spark, tables).ratings))
