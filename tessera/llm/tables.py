@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.session import work_dir
 
+_written_inside: list[list[str]] = []
+
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The table ``name`` in ``tables_dir``."""
@@ -19,5 +23,23 @@ def written(df: DataFrame, name: str) -> DataFrame:
     executor costs only a new read.
     """
     path = work_dir(df.sparkSession, name)
+    if _written_inside:
+        _written_inside[-1].append(path)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def settled(build: Callable[[], DataFrame], name: str) -> DataFrame:
+    """The result of ``build``, stored; the tables that ``build`` itself stored on the way are removed."""
+    _written_inside.append([])
+    try:
+        result = build()
+    finally:
+        steps = _written_inside.pop()
+    stored = written(result, name)
+    hadoop = stored.sparkSession._jvm.org.apache.hadoop.fs.Path
+    settings = stored.sparkSession._jsc.hadoopConfiguration()
+    for step in steps:
+        path = hadoop(step)
+        path.getFileSystem(settings).delete(path, True)
+    return stored
