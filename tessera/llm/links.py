@@ -63,15 +63,17 @@ def shared_regions(members: DataFrame, classes: Callable[[Column], Column] | Non
 
 
 def link_regions(members: DataFrame, possible: Callable[[Column, Column], Column], prepare: Callable[[DataFrame], Callable[[DataFrame], DataFrame]],
-                 radius: float, rounds: int = ROUNDS, classes: Callable[[Column], Column] | None = None) -> DataFrame:
+                 radius: float, rounds: int = ROUNDS, classes: Callable[[Column], Column] | None = None,
+                 shared: bool = False) -> DataFrame:
     """Components (``id``, ``component``) of the links among members of common regions.
 
     ``members``: region, id and ``info``, a struct from which ``possible`` tells cheaply that two
     rows may be linked; the member with the least ``info`` is its region's first pivot.
     ``prepare`` gets the ids that met and returns a function that adds ``distance``, a metric, to
     pairs ``a``, ``b``; a distance of at most ``radius`` is a link, and pairs that it leaves out or gives no distance are none.
+    ``shared`` says that ``members`` are stored and come from :func:`shared_regions`.
     """
-    left = shared_regions(members, classes).withColumn("near", F.lit(None).cast("double")).withColumn("color", F.col("id"))
+    left = (members if shared else shared_regions(members, classes)).withColumn("near", F.lit(None).cast("double")).withColumn("color", F.col("id"))
     measure, links = prepare(left.select("id").distinct()), None
 
     def measured(pairs: DataFrame) -> DataFrame:
