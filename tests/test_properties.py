@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators import als, tree, upsert
+from tessera.operators import als, topk, tree, upsert
 from tessera.operators.topk import top_k_pairs
 from tessera.plans import digits, ratings, recommend, training
 from tessera.plans import tree as tree_jobs
@@ -73,6 +73,34 @@ def test_top_k_pairs_per_row_k_and_full_ranking(spark):
     full = top_k_pairs(left, right, left_keys=["lid"], right_keys=["rid"], left_vec="v", right_vec="v", dim=2,
                        k=None, block_rows=4)
     assert full.count() == 27
+    # Ranked where they are scored: no window, so no shuffle of all pairs.
+    assert "Window" not in full._jdf.queryExecution().toString()
+    expected = [rid for _, rid in sorted((-float(i % 3) - i % 2, i) for i in range(9))]
+    assert [r.rid for r in full.where("lid = 3").orderBy("rank").collect()] == expected
+    top = top_k_pairs(left, right, left_keys=["lid"], right_keys=["rid"], left_vec="v", right_vec="v", dim=2,
+                      k=None, block_rows=4, first=2)
+    assert [r.rid for r in top.where("lid = 3").orderBy("rank").collect()] == expected[:2] and top.count() == 6
+
+
+def test_top_k_pairs_excludes_by_whole_text_keys(spark):
+    rows = spark.createDataFrame([(f"a\0{i}", [float(i)]) for i in range(4)], "id string, v array<double>")
+    got = top_k_pairs(rows.withColumnRenamed("id", "other"), rows, left_keys=["other"], right_keys=["id"], left_vec="v",
+                      right_vec="v", dim=1, metric="sqdist", k=1, exclude=("other", "id")).collect()
+    assert {r.other[2:]: r.id[2:] for r in got} == {"0": "1", "1": "0", "2": "1", "3": "2"}
+
+
+@pytest.mark.parametrize("metric", ["dot", "sqdist"])
+def test_search_leaves_out_far_boxes_only(metric):
+    rnd = np.random.default_rng(3)
+    left, right = rnd.normal(size=(200, 3)), rnd.normal(size=(5000, 3))
+    right[7] = np.nan
+    keys = -(left @ right.T) if metric == "dot" else ((left[:, None] - right[None]) ** 2).sum(axis=2)
+    keys = np.where(np.isnan(keys), np.inf, np.round(keys, 9))
+    groups = list(topk._within_reach(left, right, np.full(200, 5), lambda rows, columns: keys[np.ix_(rows, columns)], metric, 9, False))
+    assert sorted(np.concatenate([rows for rows, _ in groups])) == list(range(200))
+    for rows, columns in groups:
+        assert np.isin(np.argsort(keys[rows], axis=1, kind="stable")[:, :5], columns).all()
+    assert sum(len(rows) * len(columns) for rows, columns in groups) < keys.size / 3
 
 
 # ------------------------------------------------------------------------------ ID3
