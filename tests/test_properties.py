@@ -89,6 +89,26 @@ def test_top_k_pairs_excludes_by_whole_text_keys(spark):
     assert {r.other[2:]: r.id[2:] for r in got} == {"0": "1", "1": "0", "2": "1", "3": "2"}
 
 
+@pytest.mark.parametrize("metric,equal_lengths", [("dot", False), ("dot", True), ("sqdist", False)])
+def test_large_tables_meet_by_cells(spark, metric, equal_lengths):
+    rnd = np.random.default_rng(11)
+    right = rnd.normal(size=(700, 3)).round(1)
+    right[100:400] = right[100]  # far more copies of one vector than fit a block
+    left = rnd.normal(size=(150, 3)).round(1)
+    left[:50] = right[100]
+    if equal_lengths:
+        left, right = (m / np.maximum(np.linalg.norm(m, axis=1, keepdims=True), 0.1) for m in (left, right))
+    left, right = ([(i, None if i % 97 == 5 else v.tolist()) for i, v in enumerate(m)] for m in (left, right))
+    got = top_k_pairs(spark.createDataFrame(left, "lid long, v array<double>"), spark.createDataFrame(right, "rid long, v array<double>"),
+                      left_keys=["lid"], right_keys=["rid"], left_vec="v", right_vec="v", dim=3, metric=metric, k=4,
+                      decimals=9, block_rows=64, broadcast_bytes=0, exclude=("lid", "rid"))
+    assert "Cartesian" not in got._jdf.queryExecution().toString()
+    ranked = {}
+    for r in sorted(got.collect(), key=lambda r: (r.lid, r["rank"])):
+        ranked.setdefault(r.lid, []).append(r.rid)
+    assert ranked == _brute_top_k(left, right, 4, metric, 9, True)
+
+
 @pytest.mark.parametrize("metric", ["dot", "sqdist"])
 def test_search_leaves_out_far_boxes_only(metric):
     rnd = np.random.default_rng(3)
