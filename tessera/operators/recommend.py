@@ -12,7 +12,7 @@ blocks with one matrix product per pair of blocks and never sorts the full pair
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.vectors import centred_unit, dot
@@ -53,10 +53,10 @@ def score_all(user_factors: DataFrame, item_factors: DataFrame, rank: int = RANK
 
 
 def _ranked(users: DataFrame, items: DataFrame, k: int | None, rank: int,
-            k_col: str | None = None, first: int | None = None) -> DataFrame:
+            exclude: tuple[str, str] | None = None, first: int | None = None) -> DataFrame:
     res = top_k_pairs(users, items, left_keys=["user_id"], right_keys=["item_id"],
                       left_vec="features", right_vec="features", dim=rank, metric="dot",
-                      k=k, k_col=k_col, decimals=TIE_DECIMALS, first=first)
+                      k=k, exclude=exclude, decimals=TIE_DECIMALS, first=first)
     return res.select("user_id", "rank", "item_id", "score", "sort_key")
 
 
@@ -81,18 +81,12 @@ def top_n_unseen(user_factors: DataFrame, item_factors: DataFrame, seen: DataFra
                  n: int = 10, rank: int = RANK) -> DataFrame:
     """The ``n`` best items per user among items the user has not seen.
 
-    ``seen`` holds distinct ``user_id, item_id`` pairs. Each user first gets ``n + seen(u)``
-    candidates -- enough to survive removing every seen item -- and the seen ones are then
-    removed with an anti-join over that bounded candidate set.
+    ``seen`` holds distinct ``user_id, item_id`` pairs. Each user's seen items travel with the user as
+    one list and are passed over in the search, so no longer list of candidates is needed.
     """
-    n_seen = seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n_seen"))
-    users = (user_factors.select("user_id", "features").join(n_seen, "user_id", "left")
-             .withColumn("_k", (F.lit(n) + F.coalesce("_n_seen", F.lit(0))).cast("int")))
-    cand = _ranked(users, item_factors.select("item_id", "features"), None, rank, k_col="_k")
-    unseen = cand.join(seen.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
-    w = Window.partitionBy("user_id").orderBy(F.col("sort_key").asc_nulls_last(), "item_id")
-    return (unseen.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
-            .select("user_id", "rank", "item_id", "score"))
+    lists = seen.groupBy("user_id").agg(F.collect_list("item_id").alias("_seen"))
+    users = user_factors.select("user_id", "features").join(lists, "user_id", "left")
+    return _ranked(users, item_factors.select("item_id", "features"), n, rank, exclude=("_seen", "item_id")).drop("sort_key")
 
 
 def centred_vectors(item_factors: DataFrame, rank: int = RANK) -> DataFrame:

@@ -109,6 +109,22 @@ def test_large_tables_meet_by_cells(spark, metric, equal_lengths):
     assert ranked == _brute_top_k(left, right, 4, metric, 9, True)
 
 
+@pytest.mark.parametrize("block_rows", [None, 32])
+def test_items_already_seen_are_passed_over(spark, block_rows):
+    rnd = np.random.default_rng(12)
+    users, items = rnd.normal(size=(30, 4)), rnd.normal(size=(200, 4))
+    scores = users @ items.T
+    best = np.argsort(-scores, axis=1)
+    # The first user has seen all but three items, the second none, the others their best ones.
+    seen = {u: set(best[u][: 197 if u == 0 else 0 if u == 1 else 5 * u].tolist()) for u in range(30)}
+    left = spark.createDataFrame([(u, users[u].tolist(), sorted(seen[u]) if u != 1 else None) for u in range(30)], "u long, v array<double>, seen array<long>")
+    right = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(items)], "i long, v array<double>")
+    got = top_k_pairs(left, right, left_keys=["u"], right_keys=["i"], left_vec="v", right_vec="v", dim=4, k=6,
+                      exclude=("seen", "i"), block_rows=block_rows).collect()
+    found = {u: [r.i for r in sorted(got, key=lambda r: r["rank"]) if r.u == u] for u in range(30)}
+    assert found == {u: [i for i in best[u].tolist() if i not in seen[u]][:6] for u in range(30)}
+
+
 @pytest.mark.parametrize("metric", ["dot", "sqdist"])
 def test_search_leaves_out_far_boxes_only(metric):
     rnd = np.random.default_rng(3)
