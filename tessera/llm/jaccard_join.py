@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.links import link_regions
-from tessera.llm.tables import read, written
+from tessera.llm.tables import read, settled, written
 from tessera.llm.text_arrays import LOWER, SPACED_WORD, SpanHash, concat_ranges, mix, text_slices, word_spans
 
 SHINGLE_WORDS = 3
@@ -233,8 +233,7 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
 
 def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document, that of the smallest id, from every group of near-equal texts."""
-    found = similar_documents(docs, words, percent)
-    extra = written(found.where("doc_id != component_id").select("doc_id").distinct(), "near-copies")
+    extra = settled(lambda: similar_documents(docs, words, percent).where("doc_id != component_id").select("doc_id").distinct(), "near-copies")
     return docs.join(extra, "doc_id", "left_anti")
 
 

@@ -1,12 +1,14 @@
 """Components and set sizes of the Jaccard join against a comparison of all pairs."""
 
+import os
 import random
 import re
 
 import pytest
 
 from tessera.llm import links
-from tessera.llm.jaccard_join import similar_documents
+from tessera.llm.jaccard_join import keep_one_of_each, similar_documents
+from tessera.session import work_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -69,3 +71,12 @@ def test_components_of_long_chains(spark):
     edges = [(i, i + 1) for i in range(1, 400)] + [(1000 + i % 7, 1000) for i in range(9)] + [(5, 5)]
     got = {r.id: r.component for r in links.components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {i: 1 for i in range(1, 401)} | {1000 + i: 1000 for i in range(7)}
+
+
+def test_only_the_list_of_copies_stays_stored(spark):
+    text = " ".join(f"word{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, text), (2, text + " more"), (3, "something else altogether"), (4, None)], "doc_id long, text string")
+    folder = os.path.dirname(work_dir(spark, "any")).removeprefix("file:")
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    assert sorted(r.doc_id for r in keep_one_of_each(docs).collect()) == [1, 3, 4]
+    assert [name.rsplit("-", 1)[0] for name in set(os.listdir(folder)) - before] == ["near-copies"]
